@@ -37,9 +37,9 @@ def epoch_micros(ts: Column | str) -> Column:
 
 def utc_from_millis(ms: Column | str) -> Column:
     """Epoch milliseconds as a UTC wall-clock ``timestamp_ntz``."""
-    return F.timestampadd("MILLISECOND", _col(ms), _epoch())
+    return F.timestamp_add("MILLISECOND", _col(ms), _epoch())
 
 
 def utc_hour_from_millis(ms: Column | str) -> Column:
     """Epoch milliseconds truncated to the hour, as a UTC wall-clock ``timestamp_ntz``."""
-    return F.timestampadd("HOUR", F.floor(_col(ms) / F.lit(3_600_000)), _epoch())
+    return F.timestamp_add("HOUR", F.floor(_col(ms) / F.lit(3_600_000)), _epoch())

@@ -74,3 +74,26 @@ def cluster_sort(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
     contiguous and ordered without a global sort."""
     parted = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     return parted.sortWithinPartitions(*keys, *order_by)
+
+
+def with_global_position(df: DataFrame, order_by: Sequence[Column], position: str = "position") -> DataFrame:
+    """Number all rows from 1 in ``order_by`` order without gathering them in one task.
+
+    The rows are range-partitioned and sorted, then checkpointed to the shared checkpoint
+    folder so that partition numbers are fixed. Each row's position is the number of rows in
+    earlier partitions (from a table with one row per partition) plus its index inside its
+    own partition. The result keeps the sorted order and partitioning.
+    """
+    from tallyframe.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ordered = (df.orderBy(*order_by)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_before"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    out = ordered.join(F.broadcast(starts), "_pid").withColumn(
+        position, (F.col("_before") + local + 1).cast("bigint"))
+    return out.drop("_pid", "_mid", "_before").sortWithinPartitions(position)
