@@ -343,3 +343,33 @@ SELECT date_trunc('hour', make_timestamp(ms * 1000)) AS hour_start, count(*)::BI
        count(DISTINCT phone)::BIGINT AS phones, sum(up_bytes)::BIGINT AS up_bytes,
        sum(down_bytes)::BIGINT AS down_bytes
 FROM r WHERE ms IS NOT NULL GROUP BY 1"""
+
+
+# --- usage profiles ------------------------------------------------------------------------
+
+def usage_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Group phones into ``k`` usage profiles by k-means on their traffic totals.
+
+    Features are ``log1p`` of the four totals (negative totals count as 0), standardised, so
+    that heavy and light users separate by mix rather than by one huge byte count. k-means
+    runs as Spark ML's distributed k-means|| on the per-phone rows. Returns the totals with
+    ``cluster`` (0 to k-1) and the cluster's mean up and down bytes.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    totals = phone_totals(lines)
+    feats = totals.select("phone", *MEASURES,
+                          *[F.log1p(F.greatest(F.col(m), F.lit(0)).cast("double")).alias(f"_{m}") for m in MEASURES])
+    vec = VectorAssembler(inputCols=[f"_{m}" for m in MEASURES], outputCol="_raw").transform(feats)
+    scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(scaled)
+    out = model.transform(scaled).select("phone", *MEASURES, F.col("cluster").cast("int"))
+    means = out.groupBy("cluster").agg(F.avg("up_bytes").alias("cluster_up_bytes"),
+                                       F.avg("down_bytes").alias("cluster_down_bytes"))
+    return out.join(F.broadcast(means), "cluster").select("phone", *MEASURES, "cluster",
+                                                          "cluster_up_bytes", "cluster_down_bytes")
+
+
+def phone_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return usage_clusters(flow_lines(spark, root))

@@ -316,3 +316,47 @@ def sample_log(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
 
 def search_log_sample(spark: SparkSession, root: str) -> DataFrame:
     return sample_log(search_log(spark, root), 0.01, 42)
+
+
+# --- bounded-memory estimates --------------------------------------------------------------
+
+def approx_visitors_by_hour(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``hour, uv_estimate``: HyperLogLog++ distinct users per hour prefix; each hour keeps a
+    fixed-size register array, merged across tasks."""
+    return with_hour(log).groupBy("hour").agg(
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate"))
+
+
+def approx_hourly_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return approx_visitors_by_hour(search_log(spark, root))
+
+
+def approx_distinct_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``event_date, terms_estimate, users_estimate`` by HyperLogLog++."""
+    return log.groupBy(F.to_date("event_ts").alias("event_date")).agg(
+        F.approx_count_distinct("query", rsd).cast("double").alias("terms_estimate"),
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+
+
+def approx_distinct_terms_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx_distinct_per_day(search_log(spark, root))
+
+
+def heavy_hitters(log: DataFrame, share: float = 0.0075, k: int = 512,
+                  tracked: int = 65536) -> DataFrame:
+    """``query, n_estimate`` for terms whose estimated count is at least ``share`` of the
+    non-NULL rows, in one pass with a mergeable frequent-items sketch of ``tracked`` slots.
+
+    The sketch's count error is a few times ``N / tracked``, far below the gap between the
+    1% of rows that must be reported and the 0.5% that must not.
+    """
+    rows = log.where(F.col("query").isNotNull())
+    agg = rows.agg(F.count(F.lit(1)).alias("_n"),
+                   F.expr(f"approx_top_k(query, {k}, {tracked})").alias("_top"))
+    items = agg.select("_n", F.explode("_top").alias("_t"))
+    return items.where(F.col("_t.count") >= F.col("_n") * F.lit(share)).select(
+        F.col("_t.item").alias("query"), F.col("_t.count").cast("double").alias("n_estimate"))
+
+
+def approx_top_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    return heavy_hitters(search_log(spark, root))
