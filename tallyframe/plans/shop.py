@@ -307,3 +307,26 @@ p AS (SELECT product_id, list({'name': name, 'category_id': category_id, 'price'
       FROM products WHERE product_id IS NOT NULL GROUP BY 1)
 SELECT product_id, coalesce(o.orders, []) AS orders, coalesce(p.products, []) AS products
 FROM o FULL JOIN p USING (product_id)"""
+
+
+# --- delimited export --------------------------------------------------------------------
+
+BASKET_SCHEMA = [("order_id", "string"), ("product_id", "string"), ("price", "double")]
+
+
+def export_basket(basket: DataFrame, output: str, mode: str = "errorifexists") -> DataFrame:
+    """Write basket lines as headerless tab-separated text (NULL as ``\\N``) and return the
+    written files read back and parsed."""
+    from tallyframe.sources.delimited import read_delimited, write_delimited
+
+    write_delimited(basket, output, [c for c, _ in BASKET_SCHEMA], mode=mode)
+    return read_delimited(basket.sparkSession, output, BASKET_SCHEMA)
+
+
+def delimited_text_export(spark: SparkSession, root: str) -> DataFrame:
+    from tallyframe.session import new_work_dir
+
+    return export_basket(basket_lines(spark, root), new_work_dir(spark, "basket-text") + "/items")
+
+
+DELIMITED_TEXT_EXPORT_SQL = "SELECT order_id, product_id, price FROM basket_lines"

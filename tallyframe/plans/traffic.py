@@ -27,6 +27,9 @@ MIN_FIELDS = 11
 # every other phone to bucket 2.
 PREFIX_ROUTES = {0: ["159"], 1: ["136", "138"]}
 DEFAULT_BUCKET = 2
+# File layouts by name suffix: traffic records are tab-separated ``.dat`` files, housing
+# listings comma-separated ``.csv`` files.
+FILE_LAYOUTS = {".dat": ("traffic", "\t"), ".csv": ("listing", ",")}
 RECORD_COLUMNS = ["file_name", "byte_offset", "epoch_ms", "phone", "access_point", "ip", "host",
                   "category", *MEASURES, "status"]
 

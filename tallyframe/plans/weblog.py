@@ -360,3 +360,46 @@ def heavy_hitters(log: DataFrame, share: float = 0.0075, k: int = 512,
 
 def approx_top_search_terms(spark: SparkSession, root: str) -> DataFrame:
     return heavy_hitters(search_log(spark, root))
+
+
+# --- validated, deduplicated, day-partitioned store ----------------------------------------
+
+def validated_rows(log: DataFrame) -> DataFrame:
+    """Distinct rows with ``event_date`` and ``time_ok`` (log_time is ``HH:mm:ss`` and equals
+    the time of day of ``event_ts`` to the second)."""
+    shaped = F.col("log_time").rlike("^[0-9]{2}:[0-9]{2}:[0-9]{2}\\z")
+    same = F.col("log_time") == F.date_format("event_ts", "HH:mm:ss")
+    return log.select(*LOG_COLUMNS).distinct().select(
+        *LOG_COLUMNS, F.to_date("event_ts").alias("event_date"),
+        F.coalesce(shaped & same, F.lit(False)).alias("time_ok"))
+
+
+def ingest_search_log(log: DataFrame, output: str) -> DataFrame:
+    """Store distinct validated rows partitioned by ``event_date``, replacing only the days
+    present in ``log``, and return the rows whose ``time_ok`` is false.
+
+    Rows are sorted by day inside each task before the write, so each task keeps one file
+    open at a time; a day is never forced into a single task.
+    """
+    rows = validated_rows(log)
+    (rows.sortWithinPartitions("event_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(output))
+    return read_search_store(log.sparkSession, output).where(~F.col("time_ok"))
+
+
+def read_search_store(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*LOG_COLUMNS, "event_date", "time_ok")
+
+
+def search_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from tallyframe.session import new_work_dir
+
+    out = new_work_dir(spark, "search-store")
+    ingest_search_log(search_log(spark, root), out)
+    return read_search_store(spark, out)
+
+
+SEARCH_LOG_INGEST_SQL = """
+SELECT *, event_ts::DATE AS event_date,
+       coalesce(regexp_matches(log_time, '^[0-9]{2}:[0-9]{2}:[0-9]{2}$') AND log_time = strftime(event_ts, '%H:%M:%S'), false) AS time_ok
+FROM (SELECT DISTINCT * FROM query_log)"""
