@@ -220,16 +220,13 @@ def basket_order_totals(spark: SparkSession, root: str) -> DataFrame:
 # --- SQL statements of the same results, used as checks ------------------------------------
 
 _DEDUP = """
-WITH p AS (
-  SELECT product_id, arg_min(name, (name IS NULL, coalesce(name, ''), category_id IS NULL, coalesce(category_id, ''),
-                                    price IS NULL, coalesce(price, 0))) AS name,
-         arg_min(category_id, (name IS NULL, coalesce(name, ''), category_id IS NULL, coalesce(category_id, ''),
-                               price IS NULL, coalesce(price, 0))) AS category_id,
-         arg_min(price, (name IS NULL, coalesce(name, ''), category_id IS NULL, coalesce(category_id, ''),
-                         price IS NULL, coalesce(price, 0))) AS price,
-         count(*)::BIGINT AS copies,
-         count(DISTINCT (name, category_id, price)) > 1 AS conflicting
-  FROM products GROUP BY 1)
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY name ASC NULLS LAST,
+                                        category_id ASC NULLS LAST, price ASC NULLS LAST) AS rn
+           FROM products),
+c AS (SELECT product_id, count(*)::BIGINT AS copies,
+             count(DISTINCT (name, category_id, price)) > 1 AS conflicting FROM products GROUP BY 1),
+p AS (SELECT r.product_id, r.name, r.category_id, r.price, c.copies, c.conflicting
+      FROM r JOIN c USING (product_id) WHERE rn = 1)
 """
 
 PRODUCT_DIMENSION_DEDUP_SQL = _DEDUP + "SELECT * FROM p"
@@ -259,10 +256,10 @@ SELECT c.product_id, p.name, c.lines, c.rank::INTEGER AS rank FROM (
 LEFT JOIN p USING (product_id) WHERE c.rank <= 10"""
 
 TOP_PRODUCT_PER_CATEGORY_SQL = _DEDUP + """
-SELECT category_id, arg_min(product_id, (-lines, product_id)) AS product_id,
-       arg_min(name, (-lines, product_id)) AS name, max(lines) AS lines
-FROM (SELECT p.category_id, p.product_id, p.name, count(*)::BIGINT AS lines
-      FROM shop_orders o JOIN p ON o.product_id = p.product_id GROUP BY 1, 2, 3) GROUP BY 1"""
+SELECT category_id, product_id, name, lines FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY lines DESC, product_id) AS rn
+  FROM (SELECT p.category_id, p.product_id, p.name, count(*)::BIGINT AS lines
+        FROM shop_orders o JOIN p ON o.product_id = p.product_id GROUP BY 1, 2, 3)) WHERE rn = 1"""
 
 CATEGORY_ORDER_AMOUNTS_SQL = _DEDUP + """
 SELECT p.category_id, count(*)::BIGINT AS lines, sum(o.amount)::BIGINT AS units,
