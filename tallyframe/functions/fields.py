@@ -73,3 +73,12 @@ def is_decimal_text(c: Column | str) -> Column:
     return F.coalesce(
         t.rlike("^-?[0-9]+(\\.[0-9]+)?\\z") & t.try_cast("double").isNotNull(), F.lit(False)
     )
+
+
+def with_split(df, col: str, sep: str, name: str = "_f"):
+    """Add the split fields of ``col`` as column ``name``, computed once per row.
+
+    The array comes out of a one-row generator, so predicates on the fields are evaluated
+    against it instead of being rewritten into fresh copies of the split.
+    """
+    return df.select("*", F.explode(F.array(split_fields(col, sep))).alias(name))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import checkpoint_root
+from tallyframe.session import checkpoint_root, one_row
 
 CHECKPOINT_EVERY = 4
 
@@ -136,7 +136,7 @@ def hop_distances(edges: DataFrame, source: str, max_rounds: int = 100_000) -> D
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = distinct_edges(edges).checkpoint(eager=True)
-    reached = spark.createDataFrame([(source, 0)], "handle string, hops int")
+    reached = one_row(spark, handle=source, hops=0).select("handle", F.col("hops").cast("int"))
     frontier = reached
     for hops in range(1, max_rounds + 1):
         nxt = (frontier.join(e, frontier["handle"] == e["src"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import field_count, is_integer_text, split_fields, strip_bom, to_integer
+from tallyframe.functions.fields import field_count, is_integer_text, strip_bom, to_integer, with_split
 from tallyframe.functions.times import utc_from_millis, utc_hour_from_millis
 from tallyframe.operators.aggregate import sum_by
 from tallyframe.operators.ingest import quality_counts
@@ -40,8 +40,7 @@ def flow_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def with_fields(lines: DataFrame, col: str = "line") -> DataFrame:
     """Add ``_f`` (the split fields) and ``legal`` to raw record lines."""
-    f = split_fields(col, "\t")
-    df = lines.withColumn("_f", f)
+    df = with_split(lines, col, "\t")
     legal = F.size("_f") >= MIN_FIELDS
     for i in range(6, 10):
         legal = legal & is_integer_text(F.get(F.col("_f"), i))

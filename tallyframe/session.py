@@ -59,3 +59,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def empty_frame(spark: SparkSession, ddl: str):
+    """An empty DataFrame with the DDL schema, planned in the JVM (no Python rows)."""
+    from pyspark.sql import functions as F
+
+    return spark.range(0).select(F.from_json(F.lit("{}"), ddl).alias("_r")).select("_r.*")
+
+
+def one_row(spark: SparkSession, **values):
+    """A one-row DataFrame of literal values, planned in the JVM."""
+    from pyspark.sql import functions as F
+
+    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
