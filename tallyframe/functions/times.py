@@ -43,3 +43,13 @@ def utc_from_millis(ms: Column | str) -> Column:
 def utc_hour_from_millis(ms: Column | str) -> Column:
     """Epoch milliseconds truncated to the hour, as a UTC wall-clock ``timestamp_ntz``."""
     return F.timestamp_add("HOUR", F.floor(_col(ms) / F.lit(3_600_000)), _epoch())
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A wall-clock ``timestamp_ntz`` read as UTC, as a ``timestamp`` instant (for watermarks)."""
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def as_wall_clock(ts: Column | str) -> Column:
+    """A ``timestamp`` instant as its UTC wall-clock ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch())
