@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.fields import split_fields
 from tallyframe.functions.text import space_tokens
 
 
@@ -28,9 +29,11 @@ def sum_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
 def tokenize(df: DataFrame, col: str = "line", keep_empty: bool = False) -> DataFrame:
     """One row per U+0020-separated token: ``word`` and its ``length`` in code points.
 
-    The explode is a narrow step, so this listing never shuffles.
+    With ``keep_empty`` the empty tokens of leading or doubled spaces and of empty lines are
+    kept, as a Java ``split`` produces them (trailing empty tokens are still dropped). The
+    explode is a narrow step, so this listing never shuffles.
     """
-    tokens = F.split(F.col(col), " ", -1) if keep_empty else space_tokens(col)
+    tokens = split_fields(col, " ") if keep_empty else space_tokens(col)
     return (df.select(F.explode(tokens).alias("word"))
             .select("word", F.length("word").cast("int").alias("length")))
 
