@@ -29,16 +29,21 @@ RECORD_SCHEMA = ("file_name string, byte_offset bigint, epoch_ms bigint, phone s
 QUARANTINE_SCHEMA = "file_name string, byte_offset bigint, line string, reason string"
 
 
-def log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Search-log rows from parquet files landing in ``folder``."""
-    return (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Search-log rows from parquet files landing in ``folder``. Each micro-batch takes every
+    file that has landed, or at most ``files_per_batch`` of them."""
+    r = spark.readStream.schema(LOG_SCHEMA)
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    return r.parquet(folder)
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of text files landing in ``folder``; each file is read once, ever."""
-    return (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
-            .text(folder))
+    r = spark.readStream.option("lineSep", "\n")
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    return r.text(folder)
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, mode: str, batch_fn=None,
