@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
@@ -97,3 +99,64 @@ def with_global_position(df: DataFrame, order_by: Sequence[Column], position: st
     out = ordered.join(F.broadcast(starts), "_pid").withColumn(
         position, (F.col("_before") + local + 1).cast("bigint"))
     return out.drop("_pid", "_mid", "_before").sortWithinPartitions(position)
+
+
+def _local_positions(keys: Sequence[str]):
+    """Per-partition numbering of rows within runs of equal keys, continued across batches."""
+
+    def run(batches):
+        prev_key, prev_n = None, 0
+        for b in batches:
+            if b.empty:
+                yield b.assign(_local=pd.Series(dtype="int64"))
+                continue
+            key = pd.Series(list(zip(*[b[k] for k in keys])), index=b.index)
+            starts = key.ne(key.shift())
+            starts.iloc[0] = key.iloc[0] != prev_key
+            runs = starts.cumsum()
+            local = runs.groupby(runs).cumcount() + 1
+            if not starts.iloc[0]:
+                local[runs == runs.iloc[0]] += prev_n
+            prev_key, prev_n = key.iloc[-1], int(local.iloc[-1])
+            yield b.assign(_local=local.astype("int64"))
+
+    return run
+
+
+def positions_within_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
+                            position: str = "position") -> DataFrame:
+    """Number the rows of every group from 1 in ``order_by`` order, without sending a group
+    to one task.
+
+    Rows are range-partitioned on (keys, order), so a very large group is spread over several
+    partitions and each partition is sorted. Inside each partition a group's rows are numbered
+    in order; a group that began in earlier partitions then gets the counts of its rows there
+    added. Only the first and last group of each partition can cross a boundary, so the
+    correction table has at most one row per partition and is broadcast.
+    """
+    from tallyframe.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    ordered = (df.orderBy(*[F.col(k) for k in keys], *order_by)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    # Arrow reads a pandas NaN back as NULL, so floating columns travel with a NaN flag
+    floats = [f.name for f in ordered.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    for c in floats:
+        ordered = ordered.withColumn(f"_nan_{c}", F.isnan(c))
+    schema = T.StructType(ordered.schema.fields + [T.StructField("_local", T.LongType())])
+    local = ordered.mapInPandas(_local_positions(list(keys)), schema)
+    for c in floats:
+        local = local.withColumn(c, F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c))).drop(f"_nan_{c}")
+    local = local.checkpoint(eager=True)
+    ends = local.groupBy("_pid").agg(
+        F.min(F.struct("_mid", *keys)).alias("_first"),
+        F.max(F.struct("_mid", *keys, "_local")).alias("_last"))
+    firsts = ends.select("_pid", *[F.col(f"_first.{k}").alias(k) for k in keys])
+    lasts = ends.select(F.col("_pid").alias("_p"), *[F.col(f"_last.{k}").alias(k) for k in keys],
+                        F.col("_last._local").alias("_c"))
+    offsets = (firsts.join(lasts, list(keys)).where(F.col("_p") < F.col("_pid"))
+               .groupBy("_pid", *keys).agg(F.sum("_c").alias("_before")))
+    out = local.join(F.broadcast(offsets), ["_pid", *keys], "left").withColumn(
+        position, (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))).cast("bigint"))
+    return out.drop("_pid", "_mid", "_local", "_before")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import anti_join, cogroup, lookup_join, shuffle_join, union_tagged
-from tallyframe.operators.ranking import first_per_key, top_distinct_values, top_n_per_group
+from tallyframe.operators.joins import anti_join, broadcast_if_small, cogroup, lookup_join, shuffle_join, union_tagged
+from tallyframe.operators.ranking import first_per_key, positions_within_groups, top_distinct_values, top_n_per_group
 from tallyframe.sources.tables import read_table
 
 PRODUCT_COLUMNS = ["name", "category_id", "price"]
@@ -110,7 +110,7 @@ def product_line_counts(orders: DataFrame, prods: DataFrame, k: int = 10) -> Dat
               .agg(F.count(F.lit(1)).alias("lines")))
     top = top_distinct_values(counts, "lines", k)
     dim = product_dimension(prods).select("product_id", "name")
-    return top.join(F.broadcast(dim), "product_id", "left").select("product_id", "name", "lines", "rank")
+    return top.join(broadcast_if_small(dim), "product_id", "left").select("product_id", "name", "lines", "rank")
 
 
 def product_order_counts_top_k(spark: SparkSession, root: str) -> DataFrame:
@@ -198,9 +198,11 @@ def top3_items_per_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_positions(basket: DataFrame) -> DataFrame:
-    """Every item with its position inside its order, rows clustered by order and sorted."""
-    ranked = top_n_per_group(basket, ["order_id"], _price_order(), 2**31 - 1)
-    return ranked.select("order_id", "product_id", "price", F.col("position").cast("bigint"))
+    """Every item with its position inside its order; the result is sorted by order and
+    position, so written files hold each order contiguously and in position order, and a
+    very large order is spread over several files instead of one task."""
+    ranked = positions_within_groups(basket, ["order_id"], _price_order())
+    return ranked.select("order_id", "product_id", "price", "position")
 
 
 def order_items_secondary_sort(spark: SparkSession, root: str) -> DataFrame:
