@@ -87,6 +87,7 @@ def routed_totals(lines: DataFrame) -> DataFrame:
     """Per-phone totals with their routing bucket and the input's legal/illegal counts."""
     totals = phone_totals(lines).withColumn("bucket", bucket_column())
     counts = line_quality(lines).select("legal", "illegal").withColumn("_one", F.lit(1))
+    # the counts are a single row
     return (totals.withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one")
             .select("phone", *MEASURES, "bucket", "legal", "illegal"))
 
@@ -369,6 +370,7 @@ def usage_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     out = model.transform(scaled).select("phone", *MEASURES, F.col("cluster").cast("int"))
     means = out.groupBy("cluster").agg(F.avg("up_bytes").alias("cluster_up_bytes"),
                                        F.avg("down_bytes").alias("cluster_down_bytes"))
+    # one row per cluster, k rows
     return out.join(F.broadcast(means), "cluster").select("phone", *MEASURES, "cluster",
                                                           "cluster_up_bytes", "cluster_down_bytes")
 
