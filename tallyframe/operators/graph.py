@@ -3,8 +3,8 @@
 Friend-of-friend suggestions are a self-join on the middle handle followed by an anti-join
 with the existing edges; edges are deduplicated first, and AQE's skew handling splits the
 join partitions of popular middle handles. Iterative algorithms (components, PageRank,
-hop distances) run one join and aggregation per round and cut their lineage with
-``checkpoint()`` into the shared checkpoint folder.
+hop distances) run one join and aggregation per round and write each round as a table in
+the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import checkpoint_root, one_row
 
-CHECKPOINT_EVERY = 4
-
 
 def distinct_edges(edges: DataFrame, drop_self: bool = False) -> DataFrame:
     out = edges.select("src", "dst").distinct()
@@ -59,8 +57,24 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
     return fwd.join(back, ["handle_a", "handle_b"], "left_semi")
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    return df.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else df
+class _Rounds:
+    """Each round's result written as a parquet table in a fresh folder of the shared
+    checkpoint folder and read back. This cuts the lineage like a checkpoint, and the next
+    round is planned from the real file sizes rather than from size estimates that multiply
+    from round to round."""
+
+    def __init__(self, spark, purpose: str):
+        from tallyframe.session import new_work_dir
+
+        self.spark = spark
+        self.folder = new_work_dir(spark, purpose)
+        self.n = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        path = f"{self.folder}/round-{self.n}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -73,8 +87,9 @@ def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     e = edges.select("src", "dst")
     nodes = e.select(F.col("src").alias("handle")).union(e.select(F.col("dst").alias("handle"))).distinct()
-    links = undirected_edges(e).checkpoint(eager=True)
-    labels = nodes.select("handle", F.col("handle").alias("label")).checkpoint(eager=True)
+    rounds = _Rounds(edges.sparkSession, "components")
+    links = rounds.keep(undirected_edges(e))
+    labels = rounds.keep(nodes.select("handle", F.col("handle").alias("label")))
     for round_no in range(1, max_rounds + 1):
         pulled = (links.join(labels, links["dst"] == labels["handle"])
                   .groupBy(links["src"].alias("handle")).agg(F.min("label").alias("_n")))
@@ -83,7 +98,7 @@ def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         jumped = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.handle"), "left")
                   .select(F.col("a.handle").alias("handle"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = rounds.keep(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "handle")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
@@ -93,41 +108,49 @@ def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 500, check_every: int = 4) -> DataFrame:
     """``handle, score``: the stationary ranking of the directed graph of distinct non-self
     edges, with the mass of handles without out-edges spread evenly over all handles.
 
-    The remaining L1 error after a round is at most ``damping / (1 - damping)`` times that
-    round's L1 change, and every score is at least ``(1 - damping) / N``; iteration stops
-    once this bounds each score's relative error by ``rel_tol``.
+    Each round is one aggregation: every handle sends ``score / out_degree`` along its
+    edges, and a handle without out-edges sends its whole score to a NULL key, whose total is
+    the mass to spread. The remaining L1 error after a round is at most
+    ``damping / (1 - damping)`` times that round's L1 change, and every score is at least
+    ``(1 - damping) / N``; iteration stops once this bounds each score's relative error by
+    ``rel_tol`` (checked every ``check_every`` rounds).
     """
     checkpoint_root(edges.sparkSession)
     e = distinct_edges(edges, drop_self=True)
-    nodes = e.select(F.col("src").alias("handle")).union(e.select(F.col("dst").alias("handle"))).distinct()
+    rounds = _Rounds(edges.sparkSession, "pagerank")
+    nodes = rounds.keep(e.select(F.col("src").alias("handle")).union(e.select(F.col("dst").alias("handle"))).distinct())
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    links = e.join(out_deg, "src").checkpoint(eager=True)
+    links = rounds.keep(e.join(out_deg, "src"))
     n = nodes.count()
     if n == 0:
         return nodes.select("handle", F.lit(0.0).alias("score"))
     tol = rel_tol * (1 - damping) ** 2 / (damping * n)
-    ranks = nodes.select("handle", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    has_out = out_deg.select(F.col("src").alias("handle"), F.lit(True).alias("_has_out"))
-    for _ in range(max_rounds):
-        dangling = (ranks.join(has_out, "handle", "left").where(F.col("_has_out").isNull())
-                    .agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("_d"))
-                    .withColumn("_one", F.lit(1)))
-        contrib = (links.join(ranks, links["src"] == ranks["handle"])
-                   .groupBy(F.col("dst").alias("handle"))
-                   .agg(F.sum(F.col("score") / F.col("_deg")).alias("_in")))
-        base = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_d") / F.lit(n))
-        new = (nodes.join(contrib, "handle", "left").withColumn("_one", F.lit(1))
-               .join(F.broadcast(dangling), "_one")
-               .select("handle", base.alias("score"))).checkpoint(eager=True)
-        delta = (new.join(ranks.withColumnRenamed("score", "_old"), "handle")
-                 .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
+    ranks = rounds.keep(nodes.select("handle", F.lit(1.0 / n).alias("score")))
+    for round_no in range(1, max_rounds + 1):
+        sent = (ranks.join(links, ranks["handle"] == links["src"], "left")
+                .select(F.col("dst").alias("handle"),
+                        F.when(F.col("dst").isNull(), F.col("score"))
+                        .otherwise(F.col("score") / F.col("_deg")).alias("_share"))
+                .groupBy("handle").agg(F.sum("_share").alias("_in")))
+        # the NULL key holds the mass of handles without out-edges: one row
+        spread = sent.where(F.col("handle").isNull()).select(F.col("_in").alias("_d"), F.lit(1).alias("_one"))
+        base = (F.lit((1 - damping) / n)
+                + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0))
+                                    + F.coalesce(F.col("_d"), F.lit(0.0)) / F.lit(n)))
+        new = (nodes.join(sent.where(F.col("handle").isNotNull()), "handle", "left")
+               .withColumn("_one", F.lit(1)).join(F.broadcast(spread), "_one", "left")
+               .select("handle", base.alias("score")))
+        new = rounds.keep(new)
+        if round_no % check_every == 0:
+            delta = (new.join(ranks.withColumnRenamed("score", "_old"), "handle")
+                     .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
+            if delta is not None and delta < tol:
+                return new
         ranks = new
-        if delta is not None and delta < tol:
-            break
     return ranks
 
 
@@ -135,17 +158,18 @@ def hop_distances(edges: DataFrame, source: str, max_rounds: int = 100_000) -> D
     """``handle, hops``: fewest directed edges from ``source`` to each reachable handle."""
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = distinct_edges(edges).checkpoint(eager=True)
-    reached = one_row(spark, handle=source, hops=0).select("handle", F.col("hops").cast("int"))
+    rounds = _Rounds(spark, "hops")
+    e = rounds.keep(distinct_edges(edges))
+    reached = rounds.keep(one_row(spark, handle=source, hops=0).select("handle", F.col("hops").cast("int")))
     frontier = reached
     for hops in range(1, max_rounds + 1):
         nxt = (frontier.join(e, frontier["handle"] == e["src"])
                .select(F.col("dst").alias("handle")).distinct()
                .join(reached, "handle", "left_anti")
-               .select("handle", F.lit(hops).alias("hops"))).checkpoint(eager=True)
+               .select("handle", F.lit(hops).cast("int").alias("hops")))
+        nxt = rounds.keep(nxt)
         if nxt.limit(1).count() == 0:
             break
-        reached = reached.union(nxt)
-        reached = _cut(reached, hops)
+        reached = rounds.keep(reached.union(nxt))
         frontier = nxt
     return reached
