@@ -54,16 +54,17 @@ def run(job: str, args, spark: SparkSession) -> None:
     elif job == "district-routed":
         housing.run_district_routed(_lines(spark, args), out, args.districts.split(","))
     elif job == "term-frequency":
-        write_delimited(weblog.term_counts(_table(spark, args.input)), out, mode="overwrite")
+        write_delimited(weblog.term_counts(_table(spark, args.input)), out, mode="overwrite", free_text="query")
     elif job == "hourly-views":
         write_delimited(weblog.hourly_views(_table(spark, args.input)), out, mode="overwrite")
     elif job == "hourly-visitors":
         write_delimited(weblog.hourly_visitors(_table(spark, args.input)), out, mode="overwrite")
     elif job == "top-terms":
         top = weblog.top_terms(_table(spark, args.input), args.k).orderBy(F.desc("n"), "query")
-        write_delimited(top, out, ["query", "n"], mode="overwrite")
+        write_delimited(top, out, ["query", "n"], mode="overwrite", free_text="query")
     elif job == "first-query":
-        write_delimited(weblog.first_queries(_table(spark, args.input)), out, ["user_id", "query"], mode="overwrite")
+        write_delimited(weblog.first_queries(_table(spark, args.input)), out, ["user_id", "query"],
+                        mode="overwrite", free_text="query")
     elif job == "lookup-join":
         orders, prods = _table(spark, args.input), _table(spark, args.products)
         unknown = shop.unknown_product_lines(orders, prods).count()

@@ -39,7 +39,7 @@ def route_by_prefix(df: DataFrame, col: str, groups: dict[int, Sequence[str]],
 
 def write_routed(df: DataFrame, path: str, columns: Sequence[str],
                  order_by: Sequence[Column] = (), bucket: str = "bucket",
-                 mode: str = "errorifexists", sep: str = "\t") -> None:
+                 mode: str = "errorifexists", sep: str = "\t", free_text: str | None = None) -> None:
     """Write each bucket to ``path/bucket=<n>/`` as separator-joined text.
 
     With ``order_by``, rows are range-partitioned on (bucket, order) and sorted, so a large
@@ -51,5 +51,5 @@ def write_routed(df: DataFrame, path: str, columns: Sequence[str],
     if order_by:
         df = (df.repartitionByRange(F.col(bucket), *order_by)
               .sortWithinPartitions(F.col(bucket), *order_by))
-    (df.select(bucket, to_text_line(columns, sep).alias("value"))
+    (df.select(bucket, to_text_line(columns, sep, free_text=free_text).alias("value"))
      .write.mode(mode).partitionBy(bucket).text(path))

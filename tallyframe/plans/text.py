@@ -73,17 +73,19 @@ def words_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_word_count(lines: DataFrame, output: str) -> None:
-    """Write ``word<TAB>count`` text; refuses an existing output folder."""
-    write_delimited(word_count(lines, "line"), output, mode="errorifexists")
+    """Write ``word<TAB>count`` text; refuses an existing output folder. A word may hold a
+    tab, so a reader splits each line on its last tab."""
+    write_delimited(word_count(lines, "line"), output, mode="errorifexists", free_text="word")
 
 
 def run_word_length_count(lines: DataFrame, output: str) -> None:
-    write_delimited(word_count(lines, "line", with_length=True), output, mode="errorifexists")
+    write_delimited(word_count(lines, "line", with_length=True), output, mode="errorifexists", free_text="word")
 
 
 def run_token_listing(lines: DataFrame, output: str) -> None:
     """Map-only listing: ``word<TAB>length<TAB>1`` per occurrence, no shuffle."""
-    write_delimited(tokenize(lines, "line").withColumn("one", F.lit(1)), output, mode="errorifexists")
+    write_delimited(tokenize(lines, "line").withColumn("one", F.lit(1)), output, mode="errorifexists",
+                    free_text="word")
 
 
 # --- SQL statements of the same results, used as checks ------------------------------------
