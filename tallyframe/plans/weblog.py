@@ -403,3 +403,33 @@ SEARCH_LOG_INGEST_SQL = """
 SELECT *, event_ts::DATE AS event_date,
        coalesce(regexp_matches(log_time, '^[0-9]{2}:[0-9]{2}:[0-9]{2}$') AND log_time = strftime(event_ts, '%H:%M:%S'), false) AS time_ok
 FROM (SELECT DISTINCT * FROM query_log)"""
+
+
+# --- click positions -----------------------------------------------------------------------
+
+def click_ranks(log: DataFrame) -> DataFrame:
+    """``rank, clicks, first_clicks, distinct_queries``: per result rank (the first number of
+    ``rank_click``), the rows that clicked it, those that were the user's first click on the
+    result page (click order 1) and the distinct queries involved. Lines whose ``rank_click``
+    is not two integers are left out."""
+    parts = F.split(F.col("rank_click"), " ", -1)
+    shaped = F.coalesce(F.col("rank_click").rlike("^[0-9]+ [0-9]+\\z"), F.lit(False))
+    rows = log.where(shaped).select(F.get(parts, 0).try_cast("int").alias("rank"),
+                                    F.get(parts, 1).try_cast("int").alias("_order"), "query")
+    rows = rows.where(F.col("rank").isNotNull() & F.col("_order").isNotNull())
+    return rows.groupBy("rank").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("_order") == 1).alias("first_clicks"),
+        F.count_distinct("query").alias("distinct_queries"))
+
+
+def click_rank_counts(spark: SparkSession, root: str) -> DataFrame:
+    return click_ranks(search_log(spark, root))
+
+
+CLICK_RANK_COUNTS_SQL = """
+WITH r AS (SELECT TRY_CAST(split_part(rank_click, ' ', 1) AS INTEGER) AS rank,
+                  TRY_CAST(split_part(rank_click, ' ', 2) AS INTEGER) AS o, query
+           FROM query_log WHERE regexp_matches(rank_click, '^[0-9]+ [0-9]+$'))
+SELECT rank, count(*)::BIGINT AS clicks, count(*) FILTER (WHERE o = 1)::BIGINT AS first_clicks,
+       count(DISTINCT query)::BIGINT AS distinct_queries
+FROM r WHERE rank IS NOT NULL AND o IS NOT NULL GROUP BY 1"""
