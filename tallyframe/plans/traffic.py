@@ -188,10 +188,17 @@ def prefix_bucket_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def host_totals(lines: DataFrame) -> DataFrame:
     df = parse_records(lines).withColumn("host", F.get(F.col("_f"), 4))
-    return df.groupBy("host").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("phone").alias("phones"),
-        F.sum("up_bytes").cast("bigint").alias("up_bytes"),
-        F.sum("down_bytes").cast("bigint").alias("down_bytes"))
+    return _per_phone_then(df, "host")
+
+
+def _per_phone_then(df: DataFrame, key: str) -> DataFrame:
+    """Lines, distinct phones and byte sums per ``key``, aggregated per (key, phone) first so
+    that the distinct count needs no row expansion."""
+    per_phone = df.groupBy(key, "phone").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("up_bytes").alias("_up"), F.sum("down_bytes").alias("_down"))
+    return per_phone.groupBy(key).agg(
+        F.sum("_n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("phones"),
+        F.sum("_up").cast("bigint").alias("up_bytes"), F.sum("_down").cast("bigint").alias("down_bytes"))
 
 
 def traffic_totals_by_host(spark: SparkSession, root: str) -> DataFrame:
@@ -200,10 +207,7 @@ def traffic_totals_by_host(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_traffic(lines: DataFrame) -> DataFrame:
     df = timed_records(lines).withColumn("hour_start", utc_hour_from_millis("_ms"))
-    return df.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("phone").alias("phones"),
-        F.sum("up_bytes").cast("bigint").alias("up_bytes"),
-        F.sum("down_bytes").cast("bigint").alias("down_bytes"))
+    return _per_phone_then(df, "hour_start")
 
 
 def traffic_by_hour(spark: SparkSession, root: str) -> DataFrame:

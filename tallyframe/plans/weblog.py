@@ -48,9 +48,15 @@ def hourly_visitors(log: DataFrame) -> DataFrame:
 
 
 def hourly_views_and_visitors(log: DataFrame) -> DataFrame:
-    """``hour, pv, uv`` in one aggregation; pv is 0 for hours that have no views."""
-    return with_hour(log).groupBy("hour").agg(
-        F.count_if(is_not_blank("url")).alias("pv"), F.count_distinct("user_id").alias("uv"))
+    """``hour, pv, uv``; pv is 0 for hours that have no views.
+
+    Views are counted per (hour, user) first and then summed per hour, so the distinct
+    count needs no row expansion and both levels are combined inside tasks before their
+    shuffles.
+    """
+    per_user = with_hour(log).groupBy("hour", "user_id").agg(F.count_if(is_not_blank("url")).alias("_pv"))
+    return per_user.groupBy("hour").agg(F.sum("_pv").cast("bigint").alias("pv"),
+                                        F.count(F.lit(1)).alias("uv"))
 
 
 def hourly_page_views(spark: SparkSession, root: str) -> DataFrame:
@@ -83,10 +89,11 @@ FROM query_log WHERE length(log_time) >= 2 GROUP BY 1"""
 
 def views_by_calendar_hour(log: DataFrame) -> DataFrame:
     """``hour_start, pv, uv`` per calendar hour of ``event_ts`` over distinct rows."""
-    return (log.distinct()
-            .groupBy(hour_start("event_ts").alias("hour_start"))
-            .agg(F.count_if(is_not_blank("url")).alias("pv"),
-                 F.count_distinct("user_id").alias("uv")))
+    per_user = (log.distinct()
+                .groupBy(hour_start("event_ts").alias("hour_start"), "user_id")
+                .agg(F.count_if(is_not_blank("url")).alias("_pv")))
+    return per_user.groupBy("hour_start").agg(F.sum("_pv").cast("bigint").alias("pv"),
+                                              F.count(F.lit(1)).alias("uv"))
 
 
 def hourly_views_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -132,8 +139,9 @@ WHERE rank <= 10"""
 
 def term_users(log: DataFrame) -> DataFrame:
     """``query, users, lines``: distinct users and rows per exact query."""
-    return (log.where(F.col("query").isNotNull()).groupBy("query")
-            .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("lines")))
+    per_user = log.where(F.col("query").isNotNull()).groupBy("query", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("query").agg(F.count(F.lit(1)).alias("users"),
+                                         F.sum("_n").cast("bigint").alias("lines"))
 
 
 def term_distinct_users(spark: SparkSession, root: str) -> DataFrame:
@@ -211,9 +219,11 @@ FROM query_log WHERE query IS NOT NULL GROUP BY 1"""
 
 def user_activity(log: DataFrame) -> DataFrame:
     """Per user: rows, distinct non-NULL queries, first and last ``event_ts``."""
-    return log.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("query").alias("queries"),
-        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+    per_query = log.groupBy("user_id", "query").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"))
+    return per_query.groupBy("user_id").agg(
+        F.sum("_n").cast("bigint").alias("lines"), F.count("query").alias("queries"),
+        F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"))
 
 
 def user_query_counts(spark: SparkSession, root: str) -> DataFrame:
