@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import folded_words, space_tokens
-from tallyframe.operators.aggregate import count_by, tokenize, word_count
+from tallyframe.operators.aggregate import tokenize, word_count
 from tallyframe.operators.ranking import top_distinct_values
 from tallyframe.sources.delimited import write_delimited
 from tallyframe.sources.tables import read_table
@@ -42,8 +42,14 @@ def top_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_words(lines: DataFrame) -> DataFrame:
-    words = lines.select(F.explode(folded_words("line")).alias("word"))
-    return count_by(words, "word")
+    """``word, n`` over NFKC lower-cased words with edge punctuation removed.
+
+    Equal lines are counted first, so the Python fold runs once per distinct line, and each
+    word of a line is weighted by the line's count.
+    """
+    exact = lines.groupBy("line").agg(F.count(F.lit(1)).alias("_n"))
+    words = exact.select(F.explode(folded_words("line")).alias("word"), "_n")
+    return words.groupBy("word").agg(F.sum("_n").cast("bigint").alias("n"))
 
 
 def normalized_word_count(spark: SparkSession, root: str) -> DataFrame:

@@ -365,9 +365,14 @@ def usage_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    from tallyframe.session import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
     totals = phone_totals(lines)
+    # one row per phone, reused by every pass of the scaler and of k-means
     feats = totals.select("phone", *MEASURES,
-                          *[F.log1p(F.greatest(F.col(m), F.lit(0)).cast("double")).alias(f"_{m}") for m in MEASURES])
+                          *[F.log1p(F.greatest(F.col(m), F.lit(0)).cast("double")).alias(f"_{m}") for m in MEASURES]
+                          ).checkpoint(eager=True)
     vec = VectorAssembler(inputCols=[f"_{m}" for m in MEASURES], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(scaled)

@@ -190,9 +190,15 @@ WHERE rank <= 3"""
 
 
 def normalized_terms(log: DataFrame) -> DataFrame:
-    """``term, n`` after NFKC, lower-casing and white-space folding; empty terms dropped."""
-    folded = log.where(F.col("query").isNotNull()).select(fold_spaces("query").alias("term"))
-    return count_by(folded.where(F.col("term") != ""), "term")
+    """``term, n`` after NFKC, lower-casing and white-space folding; empty terms dropped.
+
+    Exact query strings are counted first (combined inside each task), so the Python fold
+    runs once per distinct string rather than once per row, and the counts are summed by
+    folded term.
+    """
+    exact = term_counts(log)
+    folded = exact.select(fold_spaces("query").alias("term"), "n").where(F.col("term") != "")
+    return folded.groupBy("term").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def normalized_term_frequency(spark: SparkSession, root: str) -> DataFrame:

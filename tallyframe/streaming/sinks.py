@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.sources.snapshots import SnapshotTable
 
@@ -59,4 +58,3 @@ def read_epoch_folders(spark: SparkSession, path: str, name: str, schema: str) -
         return empty_frame(spark, schema)
 
 
-__all__ = ["epoch_folders", "keyed_upsert", "read_epoch_folders", "read_upserted", "F"]

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import lookup_join
 from tallyframe.plans import shop

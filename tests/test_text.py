@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregate import tokenize, word_count
 from tallyframe.plans import text

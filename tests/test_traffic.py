@@ -1,7 +1,6 @@
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from tallyframe.plans import traffic
 from tests.conftest import lines_df
