@@ -133,19 +133,33 @@ def start_flow_ingest(spark, source, sink, checkpoint, available_now=True) -> St
     return _start(raw, checkpoint, available_now, "append", epoch_folders(sink, outputs))
 
 
+USER_BUCKETS = 64
+
+
 def start_user_sessions(spark, source, store, checkpoint, available_now=True,
                         gap_minutes: int = 30) -> StreamingQuery:
     """Search sessions per user, kept current while rows arrive; late rows are never dropped.
 
-    Every batch stores its new distinct rows under ``<store>/rows/epoch=<id>`` and recomputes
-    the sessions of the users it touched from all their stored rows, so a late row can merge
-    or extend sessions reported before. Sessions are committed to ``<store>/sessions`` per
+    Every batch stores its new distinct rows under ``<store>/rows/epoch=<id>/ubucket=<b>``
+    (``b`` a hash bucket of the user) and recomputes the sessions of the users it touched
+    from all their stored rows, reading only the touched buckets, so a late row can merge or
+    extend sessions reported before. Sessions are committed to ``<store>/sessions`` per
     epoch; a replayed epoch is skipped.
     """
     from tallyframe.sources.snapshots import SnapshotTable
 
     rows_path = f"{store.rstrip('/')}/rows"
     sessions_path = f"{store.rstrip('/')}/sessions"
+    ubucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+
+    def stored_rows(s: SparkSession, buckets: list[int], before: int) -> DataFrame | None:
+        try:
+            rows = s.read.parquet(rows_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            return None
+        return rows.where((F.col("epoch") < before) & F.col("ubucket").isin(buckets))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
@@ -153,21 +167,23 @@ def start_user_sessions(spark, source, store, checkpoint, available_now=True,
         tag = f"epoch-{epoch_id}"
         if tag in table.merged_batches():
             return
-        new = batch.select(*LOG_COLUMNS).distinct()
+        new = batch.select(*LOG_COLUMNS).distinct().withColumn("ubucket", ubucket).persist()
         try:
-            stored = s.read.parquet(rows_path).where(F.col("epoch") < epoch_id).select(*LOG_COLUMNS)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            stored = None
-        # rows already stored by earlier epochs; EXCEPT compares NULLs as equal
-        fresh = new if stored is None else new.subtract(stored)
-        fresh.write.mode("overwrite").parquet(f"{rows_path}/epoch={epoch_id}")
-        users = new.select("user_id").distinct()
-        history = s.read.parquet(rows_path).where(F.col("epoch") <= epoch_id).select(*LOG_COLUMNS)
-        touched = history.join(users, "user_id", "left_semi")
-        sessions = search_sessions(touched, gap_minutes)
-        kept = table.current().join(users, "user_id", "left_anti")
-        table.commit(kept.unionByName(sessions), tag)
+            # at most USER_BUCKETS values, used to prune the stored partitions
+            buckets = [r[0] for r in new.select("ubucket").distinct().collect()]
+            if not buckets:
+                return
+            stored = stored_rows(s, buckets, epoch_id)
+            # rows already stored by earlier epochs; EXCEPT compares NULLs as equal
+            fresh = new if stored is None else new.subtract(stored.select(*LOG_COLUMNS, "ubucket"))
+            fresh.write.mode("overwrite").partitionBy("ubucket").parquet(f"{rows_path}/epoch={epoch_id}")
+            users = new.select("user_id").distinct()
+            history = stored_rows(s, buckets, epoch_id + 1).select(*LOG_COLUMNS)
+            touched = history.join(users, "user_id", "left_semi")
+            sessions = search_sessions(touched, gap_minutes)
+            kept = table.current().join(users, "user_id", "left_anti")
+            table.commit(kept.unionByName(sessions), tag)
+        finally:
+            new.unpersist()
 
     return _start(log_stream(spark, source), checkpoint, available_now, "append", apply)
