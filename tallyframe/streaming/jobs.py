@@ -176,7 +176,8 @@ def start_user_sessions(spark, source, store, checkpoint, available_now=True,
             stored = stored_rows(s, buckets, epoch_id)
             # rows already stored by earlier epochs; EXCEPT compares NULLs as equal
             fresh = new if stored is None else new.subtract(stored.select(*LOG_COLUMNS, "ubucket"))
-            fresh.write.mode("overwrite").partitionBy("ubucket").parquet(f"{rows_path}/epoch={epoch_id}")
+            (fresh.sortWithinPartitions("ubucket").write.mode("overwrite").partitionBy("ubucket")
+             .parquet(f"{rows_path}/epoch={epoch_id}"))
             users = new.select("user_id").distinct()
             history = stored_rows(s, buckets, epoch_id + 1).select(*LOG_COLUMNS)
             touched = history.join(users, "user_id", "left_semi")
