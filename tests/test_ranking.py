@@ -47,3 +47,33 @@ def test_global_position_is_a_total_order(spark):
 def test_top_distinct_values_keep_ties(spark):
     df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 4), ("d", 3), ("e", None)], "k string, n int")
     assert {(r.k, r.rank) for r in top_distinct_values(df, "n", 2).collect()} == {("a", 1), ("b", 1), ("c", 2)}
+
+
+def test_written_secondary_sort_keeps_orders_contiguous(spark, scratch):
+    import glob
+    import os
+
+    from tallyframe.plans.shop import item_positions
+    from tallyframe.sources.delimited import write_delimited
+
+    df = _hot_group_rows(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        write_delimited(item_positions(df), os.path.join(scratch, "items"),
+                        ["order_id", "product_id", "price", "position"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    rows = []
+    for f in sorted(glob.glob(os.path.join(scratch, "items", "part-*"))):
+        rows += [ln.split("\t") for ln in open(f, encoding="utf-8").read().splitlines()]
+    assert len(rows) == df.count()
+    seen, prev = set(), None
+    for order_id, _, _, position in rows:
+        if order_id != prev:
+            assert order_id not in seen and position == "1"
+            seen.add(order_id)
+        else:
+            assert int(position) == last + 1
+        prev, last = order_id, int(position)
