@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def read(spark, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def beside(docs: DataFrame, name: str, row: str = "_row") -> list[Column]:
-    """The columns of ``docs`` out of the struct ``row``, without one called ``name``."""
-    return [F.col(row)[c].alias(c) for c in docs.columns if c.lower() != name]
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns named by position, so that no working column can clash."""
+    return docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+
+
+def field(docs: DataFrame, name: str) -> Column:
+    """The column ``name`` of ``docs`` in its numbered form."""
+    return F.col(f"_{docs.columns.index(name)}")
+
+
+def beside(docs: DataFrame, result: str, keep: Sequence[str] | None = None) -> list[Column]:
+    """The numbered columns under their own names: all, or ``keep``; never one called ``result``."""
+    names = docs.columns if keep is None else keep
+    return [field(docs, c).alias(c) for c in names if c.lower() != result]

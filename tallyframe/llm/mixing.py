@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.columns import beside, read, words
+from tallyframe.llm.columns import beside, field, numbered, read, words
+from tallyframe.llm.staging import stored
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], most: float = 3.0) -> list[float]:
@@ -63,19 +64,22 @@ def apportion(targets: Sequence[float], seats: int, most: Sequence[int]) -> list
 
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", weights: Sequence[float] = (1, 2, 3),
-        most: float = 3.0, block: int = 32, seed: int = 7, stream_rows: int = 100_000) -> DataFrame:
+        most: float = 3.0, block: int = 32, seed: int = 7, stream_rows: int = 20_000,
+        keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with a struct column ``mixed``: size, source_size, target and taken, in words.
 
     Sources in code-point order, NULL last, get ``weights`` in turn. ``taken`` counts the words
     that the mix takes from the row, repeats included, never over ``most`` times its size. Rows
     without words take nothing. The same rows and seed always give the same mix. The driver
-    handles one number per stream of about ``stream_rows`` rows. An input column called
-    ``mixed`` is replaced.
+    handles one number per stream of about ``stream_rows`` rows. ``keep`` names
+    the input columns to return, by default all; one called ``mixed`` is replaced.
     """
     spark = docs.sparkSession
-    dealt = F.xxhash64(F.lit(seed), F.xxhash64(*[c for c in docs.columns if not c.startswith("_")]), text)
-    rows = docs.select(F.struct("*").alias("_row"), F.col(source).cast("string").alias("_source"),
-                       F.size(words(F.col(text))).cast("long").alias("_size"), dealt.alias("_order"))
+    dealt = F.xxhash64(F.lit(seed), F.xxhash64(*[field(docs, c) for c in docs.columns]))
+    kept = [f"_{docs.columns.index(c)}" for c in (docs.columns if keep is None else keep)]
+    rows = stored(numbered(docs).select(
+        *kept, field(docs, source).cast("string").alias("_source"),
+        F.size(words(field(docs, text))).cast("long").alias("_size"), dealt.alias("_order")), "mix-rows")
     by_source = {s: (size, n) for s, size, n in rows.groupBy("_source").agg(F.sum("_size"), F.count("*")).collect()}
     names = sorted(by_source, key=lambda s: (s is None, s or ""))
     targets = target_sizes([by_source[s][0] for s in names], [weights[i % len(weights)] for i in range(len(names))], most)
@@ -93,11 +97,11 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", weights: Se
     rest = F.expr("_quota % greatest(_held, 1)")
     taken = F.expr("_quota div greatest(_held, 1)") * F.col("_size") + F.greatest(
         F.lit(0), F.least(F.col("_size"), rest - F.col("_start")))
-    return joined.select(*beside(docs, "mixed"), F.struct(
+    return joined.select(*beside(docs, "mixed", keep), F.struct(
         F.col("_size").alias("size"), "source_size", "target", taken.cast("long").alias("taken")).alias("mixed"))
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a mix of all sources takes from every document."""
     docs = read(spark, tables, "documents").select("doc_id", "text", "source")
-    return mix(docs).select("doc_id", "mixed.size", "mixed.source_size", "mixed.target", "mixed.taken")
+    return mix(docs, keep=["doc_id"]).select("doc_id", "mixed.size", "mixed.source_size", "mixed.target", "mixed.taken")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.columns import WORD_GAP, beside, computed, read, words
+from tallyframe.llm.columns import WORD_GAP, beside, computed, field, numbered, read, words
 
 #: Phrases of web-page furniture; a short line holding one is boilerplate.
 BOILERPLATE = (
@@ -70,9 +70,8 @@ def judge(docs: DataFrame, text: str = "text", rules: LineRules = LineRules()) -
     earlier one), n_repeat_words, base_failed, cleaned (the lines that passed), kept.
     NULL and blank texts have no words, fail the base rule and are not kept.
     """
-    body = F.coalesce(F.col("_row")[text], F.lit(""))
-    df = docs.select(F.struct("*").alias("_row"))
-    df = computed(df, words=words(body), lines=F.split(body, "\n"))
+    body = F.coalesce(field(docs, text), F.lit(""))
+    df = computed(numbered(docs), words=words(body), lines=F.split(body, "\n"))
     df = computed(df, word_chars=F.length(F.array_join("words", "")).cast("long"),
                   passed=F.filter("lines", lambda x: line_passes(x, rules)),
                   filled=F.filter("lines", lambda x: x.rlike(r"[^ \x09-\x0D]")))
@@ -92,9 +91,8 @@ def judge(docs: DataFrame, text: str = "text", rules: LineRules = LineRules()) -
 
 def keep_good(docs: DataFrame, text: str = "text", rules: LineRules = LineRules()) -> DataFrame:
     """The rows of ``docs`` that are kept, their text reduced to the lines that passed."""
-    others = [F.col("_in")[c].alias(c) if c != text else F.col("quality.cleaned").alias(c) for c in docs.columns]
-    judged = judge(docs.select(F.struct("*").alias("_in"), F.col(text).alias("_text")), "_text", rules)
-    return judged.where("quality.kept").select(*others)
+    judged = judge(numbered(docs), f"_{docs.columns.index(text)}", rules).where("quality.kept")
+    return judged.select(*[(F.col("quality.cleaned") if c == text else field(docs, c)).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

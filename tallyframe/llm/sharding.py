@@ -8,13 +8,13 @@ each, are combined in the same way.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.columns import beside, read
+from tallyframe.llm.columns import beside, field, numbered, read
 from tallyframe.llm.staging import stored
 
 
@@ -52,9 +52,11 @@ def _joined(own: list, other: list) -> list:
     return own
 
 
-def assign(docs: DataFrame, n_shards: int, text: str = "text", overhead: int = 8) -> DataFrame:
-    """``docs`` with a struct column ``placed``: size, text_crc32, shard and slot
-    (an input column of that name is replaced).
+def assign(docs: DataFrame, n_shards: int, text: str = "text", overhead: int = 8,
+           keep: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` with a struct column ``placed``: size, text_crc32, shard and slot.
+
+    ``keep`` names the input columns to return, by default all; one called ``placed`` is replaced.
 
     The size of a row is its text in UTF-8 bytes plus ``overhead``; NULL texts count as empty
     and form one group, as do all empty texts. Slots number the rows of a shard from 0 without
@@ -62,9 +64,11 @@ def assign(docs: DataFrame, n_shards: int, text: str = "text", overhead: int = 8
     number, an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + overhead
-    key = F.struct(F.xxhash64(text).alias("h"), F.coalesce(F.crc32(text), F.lit(-1)).alias("crc"), size.alias("size"))
-    rows = docs.select(F.struct("*").alias("_row"), key.alias("_key"))
+    body = field(docs, text)
+    size = F.coalesce(F.octet_length(body), F.lit(0)).cast("long") + overhead
+    key = F.struct(F.xxhash64(body).alias("h"), F.coalesce(F.crc32(body), F.lit(-1)).alias("crc"), size.alias("size"))
+    kept = [f"_{docs.columns.index(c)}" for c in (docs.columns if keep is None else keep)]
+    rows = numbered(docs).select(*kept, key.alias("_key"))
     groups = rows.groupBy("_key").agg(F.count("*").alias("n")).select(
         "_key.*", (F.col("n") * F.col("_key.size")).alias("bytes"))
 
@@ -100,12 +104,12 @@ def assign(docs: DataFrame, n_shards: int, text: str = "text", overhead: int = 8
     starts = blocks.select("shard", "_block", before.alias("_before"))
     slot = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_at")) - 1 + F.col("_before")
     crc = F.when(F.col("_key.crc") >= 0, F.col("_key.crc"))
-    return placed.join(starts, ["shard", "_block"]).select(*beside(docs, "placed"), F.struct(
+    return placed.join(starts, ["shard", "_block"]).select(*beside(docs, "placed", keep), F.struct(
         F.col("_key.size").alias("size"), crc.alias("text_crc32"), "shard", slot.cast("long").alias("slot")).alias("placed"))
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
-    placed = assign(read(spark, tables, "documents").select("doc_id", "text"), 24)
+    placed = assign(read(spark, tables, "documents"), 24, keep=["doc_id"])
     return placed.select("doc_id", "placed.size", "placed.text_crc32", F.lit("bytes").alias("law"), "placed.shard",
                          "placed.slot", F.lit(None).cast("int").alias("grown_shard"))
