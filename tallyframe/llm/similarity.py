@@ -106,38 +106,45 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
                 n = len(grams)
                 parity = np.packbits(np.bincount(grams & 255, minlength=256).astype(np.uint8) & 1).view(np.int64)
                 a, b = np.frombuffer(xxh3_128_digest(grams.tobytes()), np.int64)
-                out.append((n, a, b, parity, grams[:n - -(-percent * n // 100) + 1] if n else grams))
-            yield pd.DataFrame(out, columns=["n", "set_a", "set_b", "bits", "prefix"]).assign(
+                prefix = grams[:n - -(-percent * n // 100) + 1] if n else grams
+                out.append((n, a, b, parity, prefix, xxh3_128_digest(prefix.tobytes())))
+            yield pd.DataFrame(out, columns=["n", "set_a", "set_b", "bits", "prefix", "prefix_id"]).assign(
                 key=batch["key"].to_numpy(), text_hash=batch["text_hash"].to_numpy())
 
     kind = docs.schema[key].dataType.simpleString()
-    shape = "key string, text_hash long, n long, set_a long, set_b long, bits array<long>, prefix array<long>"
+    shape = "key string, text_hash long, n long, set_a long, set_b long, bits array<long>, prefix array<long>, prefix_id binary"
     measured = stored(rows.withColumn("key", F.col("key").cast("string")).mapInPandas(measure, shape)
                       .withColumn("at", F.monotonically_increasing_id()), "ngram-sets")
     # equal sets are one class, classes with the same prefix and size one group
     own = ["set_a", "set_b"]
     classes = stored(measured.where("n > 0").groupBy(*own).agg(
         F.min("at").alias("id"), F.count("*").alias("copies"), F.min("text_hash").alias("text_hash"),
-        F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix")), "ngram-classes")
-    groups = classes.groupBy("n", "prefix").agg(F.max(F.struct("copies", (-F.col("id")).alias("id"))).alias("top"))
-    postings = groups.select((-F.col("top.id")).alias("group"), "top.copies", "n", F.posexplode("prefix").alias("at", "gram"))
-    heads = postings.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("group")).alias("id"), "n", "at")).alias("head"), F.count("*").alias("listed"))
-    heads = heads.where("listed > 1").select("gram", (-F.col("head.id")).alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at"))
-    lists = stored(postings.join(heads, "gram"), "ngram-lists")
-
-    members = classes.join(groups.select("n", "prefix", (-F.col("top.id")).alias("group")), ["n", "prefix"]).select("group", "id", "bits", "text_hash", "n")
-    members = stored(members, "ngram-groups")
-    listed = members.join(lists.select("group").union(members.where("group <> id").select("group")).distinct(), "group")
+        F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix_id").alias("prefix_id")), "ngram-classes")
+    groups = classes.groupBy("n", "prefix_id").agg(F.max(F.struct("copies", (-F.col("id")).alias("id"))).alias("top"))
+    groups = groups.select("n", "prefix_id", "top.copies", (-F.col("top.id")).alias("group"))
+    members = stored(classes.drop("copies").join(groups.drop("copies"), ["n", "prefix_id"]).drop("prefix_id"), "ngram-groups")
+    postings = groups.drop("prefix_id", "n").join(measured.select(F.col("at").alias("group"), "n", "prefix"), "group")
+    postings = stored(postings, "ngram-prefixes").select("group", "copies", "n", F.posexplode("prefix").alias("at", "gram"))
+    common = postings.groupBy("gram").agg(F.count("*").alias("listed")).where("listed > 1").select("gram")
+    lists = stored(postings.join(common, "gram"), "ngram-postings")
+    heads = lists.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("group")).alias("id"), "n", "at")).alias("head"))
+    heads = heads.select("gram", (-F.col("head.id")).alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at"))
+    lists = stored(lists.join(heads, "gram"), "ngram-lists")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "grams": [_ngrams(t, ngram, counts.value) for t in batch["text"]]})
 
-    texts = rows.select("text", "text_hash").join(listed.select("id", "text_hash"), "text_hash").dropDuplicates(["id"])
-    whole = stored(texts.select("id", "text").mapInPandas(grams, "id long, grams array<long>"), "ngram-whole")
-
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (src, dst) whose sets are similar."""
+        pairs = stored(pairs, "ngram-pairs")
+        ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
+        needed = stored(members.join(ids, "id").select("id", "text_hash"), "ngram-needed")
+        # at most CELLS numbers tell most other texts apart before anything is shuffled
+        cell = F.pmod("text_hash", F.lit(CELLS)).alias("cell")
+        texts = rows.select("text", "text_hash", cell).join(F.broadcast(needed.select(cell).distinct()), "cell", "left_semi")
+        texts = texts.join(needed, "text_hash").dropDuplicates(["text_hash"]).select("id", "text")
+        whole = stored(texts.mapInPandas(grams, "id long, grams array<long>"), "ngram-whole")
         a, b = (whole.select(F.col("id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("src", "dst"))
         both = pairs.join(a, "src").join(b, "dst").withColumn("common", F.size(F.array_intersect("src_grams", "dst_grams")))
         union = F.size("src_grams") + F.size("dst_grams") - F.col("common")
