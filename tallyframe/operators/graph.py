@@ -104,6 +104,8 @@ def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select("handle", F.col("label").alias("component"))
 
 
@@ -151,7 +153,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
             if delta is not None and delta < tol:
                 return new
         ranks = new
-    return ranks
+    raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
 
 
 def hop_distances(edges: DataFrame, source: str, max_rounds: int = 100_000) -> DataFrame:
@@ -172,4 +174,6 @@ def hop_distances(edges: DataFrame, source: str, max_rounds: int = 100_000) -> D
             break
         reached = rounds.keep(reached.union(nxt))
         frontier = nxt
+    else:
+        raise RuntimeError(f"handles were still being reached after {max_rounds} hops")
     return reached

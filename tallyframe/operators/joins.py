@@ -45,7 +45,7 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
 
 def anti_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Rows of ``left`` whose key is NULL or absent from ``right``."""
-    keys = right.select(on).distinct()
+    keys = right.select(on).where(F.col(on).isNotNull()).distinct()
     return left.join(keys, left[on].eqNullSafe(keys[on]), "left_anti")
 
 

@@ -326,8 +326,10 @@ NON_BLANK_URL_FILTER_SQL = f"SELECT * FROM query_log WHERE {_VIEW}"
 
 
 def sample_log(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; same seed, same sample."""
-    return log.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``; same files and seed,
+    same sample, however the files are split. ``log`` reads parquet files."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return log.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
 
 
 def search_log_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -384,7 +386,7 @@ def validated_rows(log: DataFrame) -> DataFrame:
     """Distinct rows with ``event_date`` and ``time_ok`` (log_time is ``HH:mm:ss`` and equals
     the time of day of ``event_ts`` to the second)."""
     shaped = F.col("log_time").rlike("^[0-9]{2}:[0-9]{2}:[0-9]{2}\\z")
-    same = F.col("log_time") == F.date_format("event_ts", "HH:mm:ss")
+    same = F.col("log_time") == F.format_string("%02d:%02d:%02d", F.hour("event_ts"), F.minute("event_ts"), F.second("event_ts"))
     return log.select(*LOG_COLUMNS).distinct().select(
         *LOG_COLUMNS, F.to_date("event_ts").alias("event_date"),
         F.coalesce(shaped & same, F.lit(False)).alias("time_ok"))

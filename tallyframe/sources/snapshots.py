@@ -27,7 +27,9 @@ class SnapshotTable:
         try:
             rows = (self.spark.read.schema("seq long, batch_id string")
                     .option("recursiveFileLookup", "true").json(f"{self.path}/_commits").collect())
-        except AnalysisException:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             return []
         return sorted((r.seq, r.batch_id) for r in rows)
 
@@ -50,5 +52,6 @@ class SnapshotTable:
         seq = commits[-1][0] + 1 if commits else 1
         df.write.mode("overwrite").parquet(f"{self.path}/snapshots/{seq}")
         record = one_row(self.spark, seq=seq, batch_id=batch_id).select(F.col("seq").cast("long"), "batch_id")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{seq}")
+        # a record that a stopped merge left unfinished is not in the log, and is replaced
+        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{seq}")
         return True

@@ -29,18 +29,22 @@ RECORD_SCHEMA = ("file_name string, byte_offset bigint, epoch_ms bigint, phone s
 QUARANTINE_SCHEMA = "file_name string, byte_offset bigint, line string, reason string"
 
 
+#: Spark forgets, and ignores, files this much older than the newest one; its default is a week.
+FILE_AGE = "36500d"
+
+
 def log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Search-log rows from parquet files landing in ``folder``. Each micro-batch takes every
     file that has landed, or at most ``files_per_batch`` of them."""
-    r = spark.readStream.schema(LOG_SCHEMA)
+    r = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", FILE_AGE)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.parquet(folder)
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Lines of text files landing in ``folder``; each file is read once, ever."""
-    r = spark.readStream.option("lineSep", "\n")
+    """Lines of text files landing in ``folder``; a file name is read once, however old the file is."""
+    r = spark.readStream.option("lineSep", "\n").option("maxFileAge", FILE_AGE)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.text(folder)
@@ -126,11 +130,10 @@ def start_flow_ingest(spark, source, sink, checkpoint, available_now=True) -> St
     """
     raw = scan_columns(line_stream(spark, source))
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        lines = with_offsets(batch).persist()
+    def outputs(lines: DataFrame) -> dict[str, DataFrame]:
         return {"records": traffic.typed_records(lines), "quarantine": traffic.quarantine(lines)}
 
-    return _start(raw, checkpoint, available_now, "append", epoch_folders(sink, outputs))
+    return _start(raw, checkpoint, available_now, "append", epoch_folders(sink, outputs, with_offsets))
 
 
 USER_BUCKETS = 64

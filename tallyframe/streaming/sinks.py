@@ -12,13 +12,15 @@ from tallyframe.sources.snapshots import SnapshotTable
 def keyed_upsert(path: str, keys: Sequence[str], schema: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that replaces the stored rows whose keys occur in the
     micro-batch and inserts the others, committing a new snapshot per epoch. An epoch that
-    was committed before is skipped, which makes the sink exactly-once."""
+    was committed before is read but changes nothing, which makes the sink exactly-once: Spark
+    still has to compute the batch to commit its own state."""
     columns = [part.strip().split(" ")[0] for part in schema.split(",")]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         table = SnapshotTable(batch.sparkSession, path, schema)
         tag = f"epoch-{epoch_id}"
         if tag in table.merged_batches():
+            batch.write.format("noop").mode("overwrite").save()
             return
         updates = batch.select(*columns).persist()
         try:
@@ -34,14 +36,19 @@ def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return SnapshotTable(spark, path, schema).current()
 
 
-def epoch_folders(path: str, transform: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each output of ``transform(batch)`` to
+def epoch_folders(path: str, transform: Callable[[DataFrame], dict[str, DataFrame]],
+                  prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each output of ``transform(prepare(batch))`` to
     ``<path>/<name>/epoch=<id>``, replacing that folder, so a replayed epoch rewrites the
     same rows instead of adding them again."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        for name, df in transform(batch).items():
-            df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}/epoch={epoch_id}")
+        prepared = prepare(batch).persist()
+        try:
+            for name, df in transform(prepared).items():
+                df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}/epoch={epoch_id}")
+        finally:
+            prepared.unpersist()
 
     return apply
 
