@@ -27,9 +27,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first row of every group of documents that share 80% of their five-word shingles.
 
-    Rows are told apart by their place in the table, so repeated or missing ids do no harm.
+    Rows are told apart by their place in the table, so repeated or missing ids do no harm. The
+    places are written once: a second reading may split the files in another way.
     """
-    rows = docs.withColumn("_place", F.monotonically_increasing_id())
+    rows = stored(docs.withColumn("_place", F.monotonically_increasing_id()), "placed-documents")
     groups = similar_documents(rows, ngram=5, percent=80, key="_place")
     copies = groups.where(F.col("component_id") != F.col("_place")).select("_place")
     return rows.join(copies, "_place", "left_anti").select(docs.columns)

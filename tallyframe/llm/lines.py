@@ -48,11 +48,11 @@ def _feasible(percent: int) -> Column:
 def remove_similar_lines(docs: DataFrame, text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with a struct column ``lines``: n_lines, removed (line numbers from 0) and text.
 
-    Earlier means an earlier row of ``docs``, which must read the same each time, or an earlier
-    line of it. Lines without words stay. NULL texts have no lines and stay NULL. An input
+    Earlier means an earlier row of ``docs``, or an earlier line of it; rows get their places in
+    one pass, so a lost executor cannot renumber them. Lines without words stay. NULL texts have no lines and stay NULL. An input
     column called ``lines`` is replaced.
     """
-    rows = numbered(docs).withColumn("doc", F.monotonically_increasing_id())
+    rows = stored(numbered(docs).withColumn("doc", F.monotonically_increasing_id()), "line-documents")
     lines = rows.select("doc", F.posexplode(F.split(field(docs, text), "\n")).alias("no", "line")).where(F.col("line").rlike(r"[^ \x09-\x0D]"))
     ranks = _word_ranks(lines)
     keyed = lines.withColumn("key", F.xxhash64("line"))
