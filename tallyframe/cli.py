@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tallyframe.plans import friends, housing, shop, text, traffic, weblog, wordtable
 from tallyframe.session import build_session
 from tallyframe.sources.delimited import write_delimited
-from tallyframe.sources.lines import read_lines
+from tallyframe.sources.lines import read_text
 
 
 def _lines(spark: SparkSession, args) -> DataFrame:
-    return read_lines(spark, args.input)
+    return read_text(spark, args.input)
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:

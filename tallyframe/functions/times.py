@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.fields import _col
 
-
+# The milliseconds from 0001-01-01 00:00 to the end of 9999-12-31.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -7,28 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows; beyond it the join
-# falls back to a shuffle join, which AQE may still turn into a broadcast at run time.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast after counting that it has at most ``max_rows`` rows."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-                on_missing: str = "keep", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                on_missing: str = "keep") -> DataFrame:
     """Many-to-one join of ``fact`` to a dimension that is unique on ``on``.
 
+    Spark broadcasts the dimension if its bytes, as estimated or as measured while the job
+    runs, are below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides if not.
+
     ``on_missing``: ``keep`` keeps unmatched fact rows with NULL dimension columns, ``drop``
     removes them, ``error`` fails the job on the first unmatched row.
     """
     keys = [on] if isinstance(on, str) else list(on)
     marked = dim.withColumn("_matched", F.lit(True))
     how = "inner" if on_missing == "drop" else "left"
-    out = fact.join(broadcast_if_small(marked, max_rows), keys, how)
+    out = fact.join(marked, keys, how)
     if on_missing == "error":
         out = out.filter(F.when(F.col("_matched").isNotNull(), F.lit(True)).otherwise(
             F.raise_error(F.lit("lookup join: a fact row has no matching dimension row"))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import anti_join, broadcast_if_small, cogroup, lookup_join, shuffle_join, union_tagged
+from tallyframe.operators.joins import anti_join, cogroup, lookup_join, shuffle_join, union_tagged
 from tallyframe.operators.ranking import first_per_key, positions_within_groups, top_distinct_values, top_n_per_group
 from tallyframe.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def product_dimension(prods: DataFrame) -> DataFrame:
 
 
 def order_names(orders: DataFrame, prods: DataFrame, on_missing: str = "keep") -> DataFrame:
-    """Every order line with its product name; the dimension is broadcast after a size check."""
+    """Every order line with its product name; Spark broadcasts the names if their bytes allow it."""
     dim = product_dimension(prods).select("product_id", "name")
     return lookup_join(orders, dim, "product_id", on_missing=on_missing).select(
         "order_id", "order_date", "product_id", "amount", "name")
@@ -110,7 +110,7 @@ def product_line_counts(orders: DataFrame, prods: DataFrame, k: int = 10) -> Dat
               .agg(F.count(F.lit(1)).alias("lines")))
     top = top_distinct_values(counts, "lines", k)
     dim = product_dimension(prods).select("product_id", "name")
-    return top.join(broadcast_if_small(dim), "product_id", "left").select("product_id", "name", "lines", "rank")
+    return top.join(dim, "product_id", "left").select("product_id", "name", "lines", "rank")
 
 
 def product_order_counts_top_k(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.fields import field_count, is_integer_text, strip_bom, to_integer, with_split
-from tallyframe.functions.times import utc_from_millis, utc_hour_from_millis
+from tallyframe.functions.times import FIRST_MILLIS, LAST_MILLIS, utc_from_millis, utc_hour_from_millis
 from tallyframe.operators.aggregate import sum_by
 from tallyframe.operators.ingest import quality_counts
 from tallyframe.operators.ranking import with_global_position
@@ -161,9 +161,14 @@ def flow_width_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timed_records(lines: DataFrame) -> DataFrame:
-    """Legal records whose field 0 is an integer epoch in milliseconds, with ``_ms``."""
+    """Legal records whose field 0 is an epoch in milliseconds, with ``_ms``.
+
+    Numbers outside the years 1 to 9999 are no times; their lines are left out like those
+    without a number.
+    """
     df = parse_records(lines)
-    return df.withColumn("_ms", to_integer(strip_bom(F.get(F.col("_f"), 0)))).where(F.col("_ms").isNotNull())
+    return df.withColumn("_ms", to_integer(strip_bom(F.get(F.col("_f"), 0)))).where(
+        F.col("_ms").between(FIRST_MILLIS, LAST_MILLIS))
 
 
 def daily_phone_totals(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyframe.functions.times import as_instant, as_wall_clock
 from tallyframe.plans import traffic
 from tallyframe.plans.weblog import LOG_COLUMNS, search_sessions
 from tallyframe.sources.lines import scan_columns, with_offsets
-from tallyframe.streaming.sinks import epoch_folders, keyed_upsert
+from tallyframe.streaming.sinks import batch_tag, epoch_folders, keyed_upsert
 
 LOG_SCHEMA = ("log_time string, user_id string, query string, rank_click string, url string, "
               "event_ts timestamp_ntz, received_at timestamp_ntz")
@@ -167,7 +167,7 @@ def start_user_sessions(spark, source, store, checkpoint, available_now=True,
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         table = SnapshotTable(s, sessions_path, SESSION_SCHEMA)
-        tag = f"epoch-{epoch_id}"
+        tag = batch_tag(batch, epoch_id)
         if tag in table.merged_batches():
             return
         new = batch.select(*LOG_COLUMNS).distinct().withColumn("ubucket", ubucket).persist()

@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.sources.snapshots import SnapshotTable
 
 
+def batch_tag(batch: DataFrame, epoch_id: int) -> str:
+    """A name for a micro-batch that no other stream uses.
+
+    A stream keeps its id over restarts. One with a new progress folder has a new id, so a sink
+    that is used again does not take its first batches for old ones.
+    """
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{epoch_id}"
+
+
 def keyed_upsert(path: str, keys: Sequence[str], schema: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that replaces the stored rows whose keys occur in the
     micro-batch and inserts the others, committing a new snapshot per epoch. An epoch that
@@ -18,7 +27,7 @@ def keyed_upsert(path: str, keys: Sequence[str], schema: str) -> Callable[[DataF
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         table = SnapshotTable(batch.sparkSession, path, schema)
-        tag = f"epoch-{epoch_id}"
+        tag = batch_tag(batch, epoch_id)
         if tag in table.merged_batches():
             batch.write.format("noop").mode("overwrite").save()
             return

@@ -3,13 +3,17 @@ import time
 
 import pytest
 
+from tallyframe.operators.aggregate import tokenize
 from tallyframe.operators.graph import components, hop_distances
 from tallyframe.operators.joins import anti_join
 from tallyframe.plans import weblog
 from tallyframe.plans.housing import normalized_district
+from tallyframe.plans.traffic import daily_phone_totals, phone_totals
 from tallyframe.sources.delimited import to_text_line
+from tallyframe.sources.lines import read_text
 from tallyframe.sources.snapshots import SnapshotTable
-from tallyframe.streaming.jobs import line_stream
+from tallyframe.streaming.jobs import WORD_COUNTS_SCHEMA, line_stream, start_word_count
+from tallyframe.streaming.sinks import read_upserted
 
 
 def test_files_of_any_age_are_counted(spark, scratch):
@@ -60,3 +64,30 @@ def test_values_that_used_to_be_changed(spark):
     assert names.select(normalized_district("d")).first()[0] == "mitte"
     left, right = (spark.createDataFrame(rows, "k string") for rows in ([("a",), (None,)], [("b",), (None,)]))
     assert anti_join(left, right, "k").count() == 2
+
+
+def test_a_new_progress_folder_does_not_hide_batches_from_an_old_sink(spark, scratch):
+    src, sink = scratch + "/in", scratch + "/sink"
+    os.makedirs(src)
+    for name, progress in (("a", "one"), ("b", "two"), ("b", "two")):
+        with open(f"{src}/{name}.txt", "w") as f:
+            f.write("red\n")
+        start_word_count(spark, src, sink, f"{scratch}/{progress}").awaitTermination()
+    assert [tuple(r) for r in read_upserted(spark, sink, WORD_COUNTS_SCHEMA).collect()] == [("red", 2)]
+
+
+def test_numbers_that_are_no_times_do_not_stop_the_daily_totals(spark):
+    line = lambda ms: "\t".join([str(ms), "159", "AP", "ip", "h", "c", "1", "2", "3", "4", "200"])
+    stamps = (1700000000000, 253402300799999, 253402300800000, 2**63 - 1, -2**63)
+    lines = spark.createDataFrame([("f", i, line(ms)) for i, ms in enumerate(stamps)], "file_name string, byte_offset long, line string")
+    assert sorted(str(r.day) for r in daily_phone_totals(lines).collect()) == ["2023-11-14", "9999-12-31"]
+    assert phone_totals(lines).first().up_packets == 5
+
+
+def test_text_without_offsets_is_read_without_python_or_shuffle(spark, scratch):
+    with open(f"{scratch}/x.txt", "w", encoding="utf-8") as f:
+        f.write("﻿red blue\r\n\ngreen")
+    words = tokenize(read_text(spark, scratch), "line")
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Python" not in plan and "Pandas" not in plan
+    assert [r.line for r in read_text(spark, scratch).collect()] == ["red blue\r", "", "green"]

@@ -29,9 +29,19 @@ def test_lookup_join_policies(spark, orders, products):
         lookup_join(orders, dim, "product_id", "error").collect()
 
 
-def test_lookup_join_broadcasts_the_checked_dimension(spark, orders, products):
-    plan = shop.order_names(orders, products)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+def test_lookup_join_broadcasts_by_the_bytes_of_the_dimension(spark, orders, products):
+    def plan():
+        joined = shop.order_names(orders, products)
+        joined.collect()  # the join is chosen once the size of the dimension is measured
+        return joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+    assert "BroadcastHashJoin" in plan()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")
+    try:
+        assert "BroadcastHashJoin" not in plan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_shuffle_join_union_and_cogroup(spark, orders, products):
