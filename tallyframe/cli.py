@@ -2,8 +2,8 @@
 
 Raw-file jobs (traffic records, listings, free text) read every file under ``--input`` line
 by line; table jobs (search log, orders, products, baskets, follow edges) read a parquet
-table. Outputs are headerless tab-separated text unless stated. Jobs whose output replaces an
-existing folder say so; the word counts refuse an existing folder.
+table. Outputs are headerless tab-separated text unless stated. Every job that writes a new
+output refuses an existing folder; the ingest jobs write parquet tables.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tallyframe.plans import friends, housing, shop, text, traffic, weblog, wordtable
 from tallyframe.session import build_session
 from tallyframe.sources.delimited import write_delimited
-from tallyframe.sources.lines import read_text
+from tallyframe.sources.lines import read_lines, read_text
+from tallyframe.sources.tables import store_table
 
 
 def _lines(spark: SparkSession, args) -> DataFrame:
@@ -43,6 +44,12 @@ def run(job: str, args, spark: SparkSession) -> None:
         _report(traffic.run_routed_export(_lines(spark, args), out).first().asDict())
     elif job == "traffic-report":
         _report(traffic.run_report(_lines(spark, args), out).first().asDict())
+    elif job == "traffic-ingest":
+        _report(traffic.store_records(read_lines(spark, args.input), out).first().asDict())
+    elif job == "traffic-daily":
+        store_table(traffic.daily_phone_totals(_lines(spark, args)), out, "day")
+    elif job == "listing-ingest":
+        _report(housing.store_listings(read_lines(spark, args.input), out).first().asDict())
     elif job == "word-count":
         text.run_word_count(_lines(spark, args), out)
     elif job == "word-length-count":
@@ -54,29 +61,33 @@ def run(job: str, args, spark: SparkSession) -> None:
     elif job == "district-routed":
         housing.run_district_routed(_lines(spark, args), out, args.districts.split(","))
     elif job == "term-frequency":
-        write_delimited(weblog.term_counts(_table(spark, args.input)), out, mode="overwrite", free_text="query")
+        write_delimited(weblog.term_counts(_table(spark, args.input)), out, free_text="query")
     elif job == "hourly-views":
-        write_delimited(weblog.hourly_views(_table(spark, args.input)), out, mode="overwrite")
+        write_delimited(weblog.hourly_views(_table(spark, args.input)), out)
     elif job == "hourly-visitors":
-        write_delimited(weblog.hourly_visitors(_table(spark, args.input)), out, mode="overwrite")
+        write_delimited(weblog.hourly_visitors(_table(spark, args.input)), out)
     elif job == "top-terms":
         top = weblog.top_terms(_table(spark, args.input), args.k).orderBy(F.desc("n"), "query")
-        write_delimited(top, out, ["query", "n"], mode="overwrite", free_text="query")
+        write_delimited(top, out, ["query", "n"], free_text="query")
     elif job == "first-query":
-        write_delimited(weblog.first_queries(_table(spark, args.input)), out, ["user_id", "query"],
-                        mode="overwrite", free_text="query")
+        write_delimited(weblog.first_queries(_table(spark, args.input)), out, ["user_id", "query"], free_text="query")
     elif job == "lookup-join":
         orders, prods = _table(spark, args.input), _table(spark, args.products)
         unknown = shop.unknown_product_lines(orders, prods).count()
         if unknown and args.fail_on_missing:
             raise SystemExit(f"{unknown} order lines name no product")
-        write_delimited(shop.order_names(orders, prods), out, mode="overwrite")
+        write_delimited(shop.order_names(orders, prods), out)
         _report({"unknown_product_lines": unknown})
     elif job == "cogroup":
         groups = shop.order_product_groups(_table(spark, args.input), _table(spark, args.products))
-        groups.write.mode("overwrite").json(out)
+        groups.write.json(out)
     elif job == "top-item":
-        write_delimited(shop.top_items(_table(spark, args.input)), out, mode="overwrite")
+        write_delimited(shop.top_items(_table(spark, args.input)), out)
+    elif job == "basket-sort":
+        store_table(shop.item_positions(_table(spark, args.input)), out)
+    elif job == "product-dedup":
+        conflicts = store_table(shop.unique_products(_table(spark, args.input)), out).where("conflicting")
+        _report({"conflicting_ids": conflicts.count()})
     elif job == "suggestions":
         friends.run_suggestions(_table(spark, args.input), out)
     elif job == "word-table-export":
@@ -89,7 +100,8 @@ def run(job: str, args, spark: SparkSession) -> None:
         raise SystemExit(f"unknown job {job!r}")
 
 
-JOBS = ["traffic-totals", "traffic-ranking", "traffic-routed", "traffic-report", "word-count",
+JOBS = ["traffic-totals", "traffic-ranking", "traffic-routed", "traffic-report", "traffic-ingest",
+        "traffic-daily", "listing-ingest", "basket-sort", "product-dedup", "word-count",
         "word-length-count", "word-listing", "district-count", "district-routed", "term-frequency",
         "hourly-views", "hourly-visitors", "top-terms", "first-query", "lookup-join", "cogroup",
         "top-item", "suggestions", "word-table-export", "word-table-import", "word-table-round-trip"]

@@ -27,16 +27,6 @@ def bucket_by_prefix(col: str, groups: dict[int, Sequence[str]], default: int) -
     return out.cast("int")
 
 
-def route_by_values(df: DataFrame, col: str, groups: dict[int, Sequence[str]],
-                    default: int = 0, bucket: str = "bucket") -> DataFrame:
-    return df.withColumn(bucket, bucket_by_values(col, groups, default))
-
-
-def route_by_prefix(df: DataFrame, col: str, groups: dict[int, Sequence[str]],
-                    default: int, bucket: str = "bucket") -> DataFrame:
-    return df.withColumn(bucket, bucket_by_prefix(col, groups, default))
-
-
 def write_routed(df: DataFrame, path: str, columns: Sequence[str],
                  order_by: Sequence[Column] = (), bucket: str = "bucket",
                  mode: str = "errorifexists", sep: str = "\t", free_text: str | None = None) -> None:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import anti_join, cogroup, lookup_join, shuffle_join, union_tagged
 from tallyframe.operators.ranking import first_per_key, positions_within_groups, top_distinct_values, top_n_per_group
-from tallyframe.sources.tables import read_table
+from tallyframe.session import new_work_dir
+from tallyframe.sources.tables import read_table, store_table
 
 PRODUCT_COLUMNS = ["name", "category_id", "price"]
 
@@ -48,7 +49,8 @@ def unique_products(prods: DataFrame) -> DataFrame:
 
 
 def product_dimension_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return unique_products(products(spark, root))
+    """The unique product table as stored; ``conflicting`` marks ids whose rows differ."""
+    return store_table(unique_products(products(spark, root)), f"{new_work_dir(spark, 'products')}/unique")
 
 
 def product_dimension(prods: DataFrame) -> DataFrame:
@@ -206,7 +208,8 @@ def item_positions(basket: DataFrame) -> DataFrame:
 
 
 def order_items_secondary_sort(spark: SparkSession, root: str) -> DataFrame:
-    return item_positions(basket_lines(spark, root))
+    """Files in which every order is contiguous and in position order, read back."""
+    return store_table(item_positions(basket_lines(spark, root)), f"{new_work_dir(spark, 'order-items')}/sorted")
 
 
 def order_totals(basket: DataFrame) -> DataFrame:

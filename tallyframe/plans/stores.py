@@ -37,7 +37,7 @@ def stored_totals(spark: SparkSession, table_path: str) -> DataFrame:
 # --- hourly statistics replaced per event day ----------------------------------------------
 
 def _dynamic_write(df: DataFrame, path: str) -> None:
-    (df.sortWithinPartitions("event_date").write.mode("overwrite")
+    (df.hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 
 

@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import field_count, is_integer_text, strip_bom, to_integer, with_split
+from tallyframe.functions.fields import is_integer_text, strip_bom, to_integer, with_split
 from tallyframe.functions.times import FIRST_MILLIS, LAST_MILLIS, utc_from_millis, utc_hour_from_millis
 from tallyframe.operators.aggregate import sum_by
-from tallyframe.operators.ingest import quality_counts
+from tallyframe.operators.ingest import filter_width, quality_counts, store_with_quarantine
 from tallyframe.operators.ranking import with_global_position
 from tallyframe.operators.routing import bucket_by_prefix, write_routed
+from tallyframe.session import new_work_dir
 from tallyframe.sources.delimited import write_delimited
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, store_table
 
 MEASURES = ["up_packets", "down_packets", "up_bytes", "down_bytes"]
 MIN_FIELDS = 11
@@ -120,12 +121,19 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_report(lines: DataFrame) -> DataFrame:
-    return quarantine(lines).groupBy("reason").agg(
+    return count_reasons(quarantine(lines))
+
+
+def count_reasons(rejected: DataFrame) -> DataFrame:
+    """Per reason, the lines in the quarantine and the files that they came from."""
+    return rejected.groupBy("reason").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files"))
 
 
 def flow_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_report(flow_lines(spark, root))
+    """Keep the rejected lines as a table and report on it."""
+    path = f"{new_work_dir(spark, 'flow-quarantine')}/lines"
+    return count_reasons(store_table(quarantine(flow_lines(spark, root)), path))
 
 
 def typed_records(lines: DataFrame) -> DataFrame:
@@ -144,20 +152,20 @@ def typed_records(lines: DataFrame) -> DataFrame:
         to_integer(f(10), "int").alias("status"))
 
 
-def flow_record_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return typed_records(flow_lines(spark, root))
+def store_records(lines: DataFrame, output: str) -> DataFrame:
+    """Write typed records and rejected lines below ``output``; returns their counts."""
+    return store_with_quarantine(typed_records(lines), quarantine(lines), output)
 
 
-def width_filter(lines: DataFrame, min_fields: int = MIN_FIELDS, max_fields: int | None = None) -> DataFrame:
-    n = field_count("line", "\t")
-    cond = n >= min_fields
-    if max_fields is not None:
-        cond = cond & (n <= max_fields)
-    return lines.where(cond).select("file_name", "byte_offset", "line")
+def flow_record_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = new_work_dir(spark, "flow-records")
+    store_records(flow_lines(spark, root), out)
+    return spark.read.parquet(f"{out}/records")
 
 
 def flow_width_filter(spark: SparkSession, root: str) -> DataFrame:
-    return width_filter(flow_lines(spark, root))
+    """Lines with at least as many fields as a record has."""
+    return filter_width(flow_lines(spark, root), "\t", MIN_FIELDS).select("file_name", "byte_offset", "line")
 
 
 def timed_records(lines: DataFrame) -> DataFrame:
@@ -178,7 +186,8 @@ def daily_phone_totals(lines: DataFrame) -> DataFrame:
 
 
 def phone_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return daily_phone_totals(flow_lines(spark, root))
+    """Daily totals, stored as a table partitioned by day."""
+    return store_table(daily_phone_totals(flow_lines(spark, root)), f"{new_work_dir(spark, 'phone-days')}/totals", "day")
 
 
 def bucket_totals(lines: DataFrame) -> DataFrame:
@@ -236,20 +245,20 @@ def approx_traffic_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # --- standalone jobs that write their results ----------------------------------------------
 
 def run_totals(lines: DataFrame, output: str) -> None:
-    """Write ``phone<TAB>four totals`` text, replacing ``output``."""
-    write_delimited(phone_totals(lines), output, mode="overwrite")
+    """Write ``phone<TAB>four totals`` text."""
+    write_delimited(phone_totals(lines), output)
 
 
 def run_ranking(lines: DataFrame, output: str) -> None:
     """Write the ranking as one globally ordered tab-separated output (part files in order)."""
     ranked = with_global_position(phone_totals(lines), rank_order())
-    write_delimited(ranked, output, ["phone", *MEASURES], mode="overwrite")
+    write_delimited(ranked, output, ["phone", *MEASURES])
 
 
 def run_routed_export(lines: DataFrame, output: str) -> DataFrame:
     """Write one folder per bucket, each ordered by up packets, and return the line counts."""
     totals = phone_totals(lines).withColumn("bucket", bucket_column())
-    write_routed(totals, output, ["phone", *MEASURES], rank_order(), mode="overwrite")
+    write_routed(totals, output, ["phone", *MEASURES], rank_order())
     return line_quality(lines)
 
 
@@ -257,17 +266,16 @@ def run_report(lines: DataFrame, output: str) -> DataFrame:
     """The whole chain: totals once (checkpointed), then the ranking and the routed export.
 
     Outputs go to ``output/totals`` (parquet), ``output/ranking`` (ordered text),
-    ``output/routed/bucket=<n>`` (ordered text) and ``output/counts``. Each is written in
-    overwrite mode through Spark's committer, so a rerun after a stop replaces every output
-    whole and nothing from the stopped run remains.
+    ``output/routed/bucket=<n>`` (ordered text) and ``output/counts``. Existing
+    folders are refused, so a rerun after a stop needs a new ``output``.
     """
     counts = line_quality(lines)
     ranked = with_global_position(phone_totals(lines), rank_order()).withColumn("bucket", bucket_column())
     out = output.rstrip("/")
-    ranked.select("phone", *MEASURES).write.mode("overwrite").parquet(f"{out}/totals")
-    write_delimited(ranked, f"{out}/ranking", ["phone", *MEASURES], mode="overwrite")
-    write_routed(ranked, f"{out}/routed", ["phone", *MEASURES], rank_order(), mode="overwrite")
-    counts.write.mode("overwrite").json(f"{out}/counts")
+    ranked.select("phone", *MEASURES).write.parquet(f"{out}/totals")
+    write_delimited(ranked, f"{out}/ranking", ["phone", *MEASURES])
+    write_routed(ranked, f"{out}/routed", ["phone", *MEASURES], rank_order())
+    counts.write.json(f"{out}/counts")
     return counts
 
 

@@ -396,11 +396,11 @@ def ingest_search_log(log: DataFrame, output: str) -> DataFrame:
     """Store distinct validated rows partitioned by ``event_date``, replacing only the days
     present in ``log``, and return the rows whose ``time_ok`` is false.
 
-    Rows are sorted by day inside each task before the write, so each task keeps one file
-    open at a time; a day is never forced into a single task.
+    Rows are brought together by day before the write, so a day gets few files; a day with very
+    many rows is still spread over several tasks.
     """
     rows = validated_rows(log)
-    (rows.sortWithinPartitions("event_date").write.mode("overwrite")
+    (rows.hint("rebalance", "event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(output))
     return read_search_store(log.sparkSession, output).where(~F.col("time_ok"))
 

@@ -10,3 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def store_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a new parquet table and return the table; an existing folder is refused.
+
+    With ``partition_by``, rows are first brought together by that column, so that each of its
+    values gets few files; values with very many rows are still spread over several tasks.
+    """
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

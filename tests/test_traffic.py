@@ -1,6 +1,8 @@
 import glob
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 
 from tallyframe.plans import traffic
 from tests.conftest import lines_df
@@ -50,9 +52,11 @@ def test_routed_export_files_are_ordered(spark, scratch):
     assert written == {0: ["1590001"], 1: ["1360002", "1380003"], 2: ["1770004", "1880005"]}
 
 
-def test_report_outputs_replace_whole(spark, scratch):
-    out = os.path.join(scratch, "report")
-    for _ in range(2):
+def test_report_outputs_are_whole_and_never_replace_others(spark, scratch):
+    for name in ("first", "report"):
+        out = os.path.join(scratch, name)
+        traffic.run_report(traffic_lines(spark), out)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         traffic.run_report(traffic_lines(spark), out)
     ranking = []
     for f in sorted(glob.glob(os.path.join(out, "ranking", "part-*"))):
