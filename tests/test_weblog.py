@@ -87,3 +87,22 @@ def test_late_bands(spark):
     rows = [("05:00:00", "u", "q", "1 1", "", base, base + dt.timedelta(minutes=m)) for m in (5, 10, 11, 60, 360, 361)]
     got = {(r.band, r.rows, r.max_delay_s) for r in weblog.late_rows(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {("10m-1h", 1, 660), ("1h-6h", 1, 3600), ("6h+", 2, 21660)}
+
+
+def test_users_and_hours_of_terms(spark, log):
+    assert {tuple(r) for r in weblog.term_users(log).collect()} == {("tea", 2, 3), ("jam", 2, 2), ("oat milk", 1, 2), ("rye", 1, 1)}
+    top = {tuple(r) for r in weblog.top_terms_by_hour_of_day(log, 1).collect()}
+    assert top == {(0, "tea", 2, 1), (1, "oat milk", 2, 1), (23, "rye", 1, 1)}
+
+
+def test_queries_per_user(spark, log):
+    assert {(r.user_id, r.lines, r.queries) for r in weblog.user_activity(log).collect()} == {
+        ("u1", 3, 2), ("u2", 2, 2), ("u3", 2, 1), ("u4", 1, 1)}
+    top = {tuple(r) for r in weblog.top_queries_per_user(log, 1).collect()}
+    assert top == {("u1", 1, "tea", 2), ("u2", 1, "jam", 1), ("u3", 1, "oat milk", 2), ("u4", 1, "rye", 1)}
+
+
+def test_click_ranks_leave_out_malformed_values(spark):
+    rows = [("1 1", "a"), ("1 2", "a"), ("3 1", "b"), ("x 1", "b"), ("1", "c"), (None, "d")]
+    got = weblog.click_ranks(spark.createDataFrame(rows, "rank_click string, query string")).collect()
+    assert {tuple(r) for r in got} == {(1, 2, 1, 1), (3, 1, 1, 1)}
