@@ -1,7 +1,7 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyframe.llm.licenses import NOTICES, Scanner, align, scan_licenses
+from tallyframe.llm.licenses import HEADERS, NOTICES, TEMPLATES, TEXTS, Scanner, align, scan_licenses
 
 TEXT = st.lists(st.sampled_from("abcdefgh"), max_size=14)
 
@@ -46,3 +46,12 @@ def test_texts_with_gaps_repeats_and_nothing(spark):
     got = sorted((r.doc_id or 0, r.license, r.first_word) for r in scan_licenses(docs).collect())
     assert got == [(0, "MIT", 0), (1, "GPL-3.0", 5000), (2, "MIT", 0), (2, "MIT", 0), (2, "MIT", 5)]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_headers_and_license_texts_are_found():
+    scanner = Scanner(TEMPLATES)
+    for name, text in [*HEADERS.items(), *TEXTS.items()]:
+        around = f"Copyright 2020 Someone\n\n{text}\n\nimport os and then the rest of the file"
+        assert [(found, coverage) for found, coverage, *_ in scanner.scan(around)] == [(name, 1.0)]
+    changed = TEXTS["MIT"].replace("the Software", "the very fine Software").replace("AUTHORS", "WRITERS")
+    assert [found for found, *_ in scanner.scan(changed)] == ["MIT"]
