@@ -55,3 +55,11 @@ def test_headers_and_license_texts_are_found():
         assert [(found, coverage) for found, coverage, *_ in scanner.scan(around)] == [(name, 1.0)]
     changed = TEXTS["MIT"].replace("the Software", "the very fine Software").replace("AUTHORS", "WRITERS")
     assert [found for found, *_ in scanner.scan(changed)] == ["MIT"]
+
+
+def test_notices_close_together_are_all_found():
+    scanner = Scanner(TEMPLATES)
+    names = lambda text: [found for found, *_ in scanner.scan(text)]
+    assert names("Released under the MIT License. Licensed under the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+    assert names("This is released under the MIT License. It is released under the MIT License too, the end.") == ["MIT", "MIT"]
+    assert names(f"{NOTICES['MIT']} " * 5 + f"{HEADERS['GPL-3.0']} {NOTICES['CC-BY-4.0']} {TEXTS['BSD-3-Clause']}") == ["MIT"] * 5 + ["GPL-3.0", "CC-BY-4.0", "BSD-3-Clause"]
