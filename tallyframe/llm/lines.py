@@ -38,6 +38,19 @@ def _shingles(lines: DataFrame, ranks: Column, size: int) -> DataFrame:
     return computed(lines, shingles=F.sort_array(F.array_distinct(F.transform(starts, one)))).drop("_hashes", "_ranks")
 
 
+def _place(rows: DataFrame, text: Column) -> Column:
+    """A value that sorts lines by ``doc`` and ``no``, whatever order the files are read in.
+
+    It is one number if partition, row and line fit into 63 bits, as numbers are grouped faster.
+    """
+    part, row = F.shiftright("doc", 33), F.col("doc").bitwiseAND((1 << 33) - 1)
+    most = rows.agg(*[F.coalesce(F.max(c), F.lit(0)) for c in (part, row, F.size(F.split(text, "\n")))]).first()
+    _, row_bits, line_bits = bits = [int(m).bit_length() for m in most]
+    if sum(bits) > 63:
+        return F.struct("doc", "no")
+    return F.shiftleft(F.shiftleft(part, row_bits).bitwiseOR(row), line_bits).bitwiseOR(F.col("no").cast("long"))
+
+
 def _feasible(percent: int) -> Column:
     """Length and position filter for a line and an earlier one that share a shingle."""
     n, m = F.col("n"), F.col("b_n")
@@ -59,8 +72,8 @@ def remove_similar_lines(docs: DataFrame, text: str = "text", size: int = 5, per
     sets = _shingles(keyed, ranks, size)
     n = F.size("shingles")
     prefix = F.slice("shingles", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
-    sets = stored(sets.select("doc", "no", "key", n.alias("n"), prefix.alias("prefix"))
-                  .withColumn("place", F.monotonically_increasing_id()), "line-sets")
+    place = _place(rows, field(docs, text)).alias("place")
+    sets = stored(sets.select("doc", "no", "key", n.alias("n"), prefix.alias("prefix"), place), "line-sets")
     firsts = stored(sets.groupBy("key").agg(F.min("place").alias("place")), "line-firsts")
     postings = sets.join(firsts, ["key", "place"], "left_semi").select("place", "key", "n", F.posexplode("prefix").alias("at", "shingle"))
     postings = stored(postings, "line-postings")

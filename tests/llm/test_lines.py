@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tallyframe.llm.lines import remove_similar_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,3 +45,15 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(spark):
         kept = None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
         assert r.lines.text == kept and r.lines.n_lines == (len(text.split("\n")) if text is not None else 0)
     assert remove_similar_lines(docs.limit(0)).count() == 0
+
+
+def test_the_earlier_line_stays_whatever_the_sizes_of_the_files(spark, monkeypatch):
+    line = "the same seven words in every text"
+    # later partitions make larger files, which are read first
+    texts = [" ".join(f"w{k}x{i}" for i in range(3000 * k)) + f"\n{line}\n{line}" for k in range(4)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 4), "doc_id long, text string")
+    want = {0: [2], 1: [1, 2], 2: [1, 2], 3: [1, 2]}
+    assert {r.doc_id: r.lines.removed for r in remove_similar_lines(docs).collect()} == want
+    # the same with places that do not fit into one number
+    monkeypatch.setattr("tallyframe.llm.lines._place", lambda rows, text: F.struct("doc", "no"))
+    assert {r.doc_id: r.lines.removed for r in remove_similar_lines(docs).collect()} == want
