@@ -71,8 +71,8 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", weights: Se
     Sources in code-point order, NULL last, get ``weights`` in turn. ``taken`` counts the words
     that the mix takes from the row, repeats included, never over ``most`` times its size. Rows
     without words take nothing. The same rows and seed always give the same mix. The driver
-    handles one number per stream of about ``stream_rows`` rows. ``keep`` names
-    the input columns to return, by default all; one called ``mixed`` is replaced.
+    handles one number per stream; a source has one for every ``stream_rows`` of its own rows, and
+    at least one. ``keep`` names the input columns to return, by default all; one called ``mixed`` is replaced.
     """
     spark = docs.sparkSession
     dealt = F.xxhash64(F.lit(seed), F.xxhash64(*[field(docs, c) for c in docs.columns]))
@@ -84,8 +84,10 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", weights: Se
     names = sorted(by_source, key=lambda s: (s is None, s or ""))
     targets = target_sizes([by_source[s][0] for s in names], [weights[i % len(weights)] for i in range(len(names))], most)
     target = dict(zip(names, targets))
-    streams = max([1, *(-(-n // stream_rows) for _, n in by_source.values())])
-    rows = rows.withColumn("_stream", F.pmod("_order", F.lit(streams)).cast("int"))
+    # at most one source per ``stream_rows`` rows needs several streams
+    several = spark.createDataFrame([(s, -(-n // stream_rows)) for s, (_, n) in by_source.items() if n > stream_rows], "_large string, _streams long")
+    rows = rows.join(F.broadcast(several), rows._source.eqNullSafe(several._large), "left").withColumn(
+        "_stream", F.pmod("_order", F.coalesce("_streams", F.lit(1))).cast("int")).drop("_large", "_streams")
     held = sorted(rows.groupBy("_source", "_stream").agg(F.sum("_size")).collect(), key=lambda r: (r[0] is None, r[0] or "", r[1]))
     shares = [target[s] * n / by_source[s][0] if n else 0.0 for s, _, n in held]
     blocks = apportion(shares, round(sum(shares) / block), [int(-(-most * n // block)) for *_, n in held])

@@ -58,5 +58,14 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(map(key, again)) == sorted(map(key, first))
 
 
+def test_small_sources_beside_a_large_one_have_one_stream_each(spark, monkeypatch):
+    streams = []
+    monkeypatch.setattr("tallyframe.llm.mixing.apportion", lambda targets, *more: streams.append(len(targets)) or apportion(targets, *more))
+    rows = [(i, f"w{i} w", "large" if i < 2000 else f"s{i % 100}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mix(docs, stream_rows=50).count() == len(rows)
+    assert streams == [2000 // 50 + 100]
+
+
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
