@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import anti_join, cogroup, lookup_join, shuffle_join, union_tagged
+from tallyframe.operators.pairs import frequent_pairs
 from tallyframe.operators.ranking import first_per_key, positions_within_groups, top_distinct_values, top_n_per_group
 from tallyframe.session import new_work_dir
 from tallyframe.sources.tables import read_table, store_table
@@ -222,6 +223,24 @@ def basket_order_totals(spark: SparkSession, root: str) -> DataFrame:
     return order_totals(basket_lines(spark, root))
 
 
+def bought_together(lines: DataFrame, per_mille: int = 1, wide: int = 128) -> DataFrame:
+    """``product_id, also_bought, orders, confidence, lift`` for products that share ``per_mille`` thousandths of the orders.
+
+    Each pair has a row in both directions. ``confidence`` is the share of the product's orders that
+    also hold the other one, ``lift`` how many times that exceeds the other's share of all orders.
+    """
+    pairs = frequent_pairs(lines, "order_id", "product_id", per_mille, wide)
+    way = lambda x, y: F.struct(F.col(f"item_{x}").alias("product_id"), F.col(f"item_{y}").alias("also_bought"), F.col(f"groups_{x}").alias("own"))
+    # products of doubles don't depend on the order of the two, so lift is equal in both directions
+    lift = F.col("together").cast("double") * F.col("groups") / (F.col("groups_a").cast("double") * F.col("groups_b"))
+    both = pairs.select(F.inline(F.array(way("a", "b"), way("b", "a"))), F.col("together").alias("orders"), lift.alias("lift"))
+    return both.select("product_id", "also_bought", "orders", (F.col("orders") / F.col("own")).alias("confidence"), "lift")
+
+
+def basket_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return bought_together(basket_lines(spark, root))
+
+
 # --- SQL statements of the same results, used as checks ------------------------------------
 
 _DEDUP = """
@@ -332,3 +351,13 @@ def delimited_text_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 DELIMITED_TEXT_EXPORT_SQL = "SELECT order_id, product_id, price FROM basket_lines"
+
+BASKET_PRODUCT_PAIRS_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product_id FROM basket_lines),
+t AS (SELECT count(DISTINCT order_id) AS orders FROM h),
+p AS (SELECT product_id, count(*) AS n FROM h GROUP BY 1),
+b AS (SELECT a.product_id AS x, b.product_id AS y, count(*) AS n FROM h AS a JOIN h AS b USING (order_id)
+      WHERE a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT x AS product_id, y AS also_bought, b.n::BIGINT AS orders, b.n / px.n AS confidence,
+       b.n / px.n / (py.n / t.orders) AS lift
+FROM b JOIN p AS px ON px.product_id = x JOIN p AS py ON py.product_id = y, t WHERE 1000 * b.n >= t.orders"""
