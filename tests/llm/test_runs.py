@@ -50,7 +50,7 @@ def test_runs_equal_a_search_of_every_period(spark):
     assert periodic_runs(spark.createDataFrame([], "text string")).collect() == []
 
 
-def test_long_texts_and_texts_next_to_each_other(spark, monkeypatch):
+def test_long_texts_and_texts_next_to_each_other(spark):
     # equal neighbours must not form a run across their border
     words = [f"w{i}" for i in range(30)]
     check(spark, [" ".join(words)] * 5 + ["x y"] * 20)
