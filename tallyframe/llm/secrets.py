@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.columns import beside, numbered, read
+from tallyframe.llm.staging import stored
 
 #: Forms of credentials, with the group and the length that make a match count.
 FORMS = {
@@ -116,6 +117,14 @@ def common_words(docs: DataFrame, text: str = "text", size: int = 20_000) -> dic
         yield pd.DataFrame(seen.items(), columns=["word", "n"]).astype({"word": str, "n": "int64"})
 
     counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = stored(counted, "word-counts")
+    # how many words are about as frequent tells which can be among the first; no task sends others to the driver
+    level, needed, least = F.floor(8 * F.log2("n")), size, 0
+    for least, words in sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True):
+        needed -= words
+        if needed <= 0:
+            break
+    counted = counted.where(level >= least)
     return {word: rank for rank, (word, _) in enumerate(counted.orderBy(F.desc("n"), "word").limit(size).collect(), 1)}
 
 

@@ -47,38 +47,44 @@ def eigenvalues_above(matrix: np.ndarray, bound: float) -> int:
     return above
 
 
-def _lower_bound(matrix: np.ndarray, wanted: int) -> tuple[float, int]:
-    """A number with at least ``wanted`` eigenvalues above it (all, if fewer are positive), and how many there are."""
-    low, high = 0.0, float(np.abs(matrix).sum(axis=1).max())
-    wanted = min(wanted, eigenvalues_above(matrix, high * len(matrix) * 1e-15))
-    # halving the interval leaves the last wanted eigenvalue just above ``low``
+def _edge(matrix: np.ndarray, wanted: int) -> tuple[float, float]:
+    """Two numbers within a hundredth, the lower with at least ``wanted`` eigenvalues above it and the higher with fewer."""
+    low, high = 0.0, float(np.abs(matrix).sum(axis=1).max()) * (1 + 1e-9)
     for _ in range(60):
+        if high - low <= 0.01 * low:
+            break
         middle = (low + high) / 2
         low, high = (middle, high) if eigenvalues_above(matrix, middle) >= wanted else (low, middle)
-    # the further below it the bound lies, the sharper the edge of the circle, unless many others come in
+    return low, high
+
+
+def _interval(matrix: np.ndarray, wanted: int) -> tuple[float, float, int]:
+    """An interval around the ``wanted`` largest eigenvalues (all, if fewer are positive), and how many it holds."""
+    wanted = min(wanted, eigenvalues_above(matrix, float(np.abs(matrix).sum(axis=1).max()) * len(matrix) * 1e-15))
+    (low, _), (_, top) = _edge(matrix, wanted), _edge(matrix, 1)
+    # the further below them the interval starts, the sharper its edge, unless many others come in
     for share in (0.7, 0.8, 0.9, 0.95, 0.99, 0.999):
         count = eigenvalues_above(matrix, low * share)
         if count <= wanted + 8:
             break
-    return low * share, count
+    return low * share, top * (1 + 1e-6), count
 
 
-def components_above(matrix: np.ndarray, bound: float, count: int, points: int = 8, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` eigenvalues of a symmetric matrix above ``bound``, falling, and their unit vectors as columns."""
+def components_between(matrix: np.ndarray, bound: float, top: float, count: int, points: int = 8, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` eigenvalues of a symmetric matrix from ``bound`` to ``top``, falling, and their unit vectors as columns."""
     d = len(matrix)
-    top = float(np.abs(matrix).sum(axis=1).max()) * (1 + 1e-9)
     middle, radius = (bound + top) / 2, (top - bound) / 2
     # Gauss-Legendre points on the upper half circle; the lower half is their mirror image
     nodes, weights = np.polynomial.legendre.leggauss(points)
     turn = np.exp(1j * np.pi / 2 * (1 - nodes))
-    subspace = np.random.default_rng(0).standard_normal((d, min(d, count + max(4, count // 2))))
+    subspace = np.random.default_rng(0).standard_normal((d, min(d, 2 * count + 8)))
     for _ in range(rounds):
         projected = sum(w / 2 * (radius * z * np.linalg.solve((middle + radius * z) * np.eye(d) - matrix, subspace)).real
                         for w, z in zip(weights, turn))
         basis = np.linalg.qr(projected)[0]
         values, inner = np.linalg.eigh(basis.T @ matrix @ basis)
         subspace = basis @ inner
-        inside = values > bound
+        inside = (values > bound) & (values < top)
         error = np.abs(matrix @ subspace[:, inside] - subspace[:, inside] * values[inside]).max(initial=0.0)
         if inside.sum() == count and error <= 1e-14 * top * np.sqrt(d):
             order = np.flatnonzero(inside)[::-1]
@@ -91,8 +97,7 @@ def principal_components(covariance: np.ndarray, wanted: int) -> tuple[np.ndarra
     scale = float(np.trace(covariance))
     if not scale > 0:
         return np.zeros(0), np.zeros((len(covariance), 0))
-    bound, count = _lower_bound(covariance / scale, wanted)
-    values, vectors = components_above(covariance / scale, bound, count)
+    values, vectors = components_between(covariance / scale, *_interval(covariance / scale, wanted))
     return values[:wanted] * scale, vectors[:, :wanted]
 
 

@@ -24,6 +24,16 @@ def test_components_equal_a_full_decomposition(values):
     assert np.abs(matrix @ vectors - vectors * found).max() < 1e-12 * max(values)
 
 
+@pytest.mark.parametrize("dimension", [64, 300])
+def test_components_of_a_dense_spectrum(dimension):
+    # samples without structure, whose eigenvalues lie close together
+    sample = np.random.default_rng(dimension).standard_normal((20 * dimension, dimension))
+    matrix = sample.T @ sample / len(sample)
+    found, vectors = principal_components(matrix, 4)
+    assert np.allclose(found, np.linalg.eigvalsh(matrix)[::-1][:4], rtol=1e-12)
+    assert np.abs(matrix @ vectors - vectors * found).max() < 1e-11
+
+
 def direct(vectors, count, scale=256):
     """The same values by a full decomposition in one process."""
     x = np.array([[math.floor(scale * float(c)) for c in v] for v in vectors], float)
