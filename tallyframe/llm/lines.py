@@ -1,7 +1,6 @@
 """Line de-duplication by an exact set-similarity join.
 
-A line is the set of its five-word shingles (a shorter line is one shingle), ordered by
-rarity: the count of the rarest word in each. Similar sets share a shingle in their prefixes,
+A line is the set of its words, ordered by rarity. Similar sets share a word in their prefixes,
 at positions that leave room for enough common ones, and have similar sizes. Pairs that pass
 are verified on the whole lines. A line goes if an earlier one is equal or similar to it.
 """
@@ -12,30 +11,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.columns import beside, computed, field, numbered, read, words
-from tallyframe.llm.staging import stored
+from tallyframe.llm.staging import Scratch, stored
 
-CELLS = 1 << 16
+#: Numbers of the table of word counts, and of the list that tells which lines are needed again.
+CELLS, WANTED = 1 << 16, 1 << 18
+
+
+def line_words(line: Column) -> Column:
+    """The words of a line; most lines have only spaces between them, which is faster to split."""
+    other = F.lit(False)
+    for gap in "\t\x0b\x0c\r":
+        other = other | F.contains(line, F.lit(gap))
+    return F.when(other, words(line)).otherwise(F.array_remove(F.split(line, " "), ""))
 
 
 def _word_ranks(lines: DataFrame) -> Column:
     """A byte per hashed cell: a class from 0 to 127 of how often the cell's words occur."""
     cell = F.pmod(F.xxhash64("word"), F.lit(CELLS)).cast("int").alias("cell")
-    counts = lines.select(F.explode(words(F.col("line"))).alias("word")).groupBy(cell).count()
+    counts = lines.select(F.explode(line_words(F.col("line"))).alias("word")).groupBy(cell).count()
     ranks = bytearray(CELLS)
     for at, rank in counts.select("cell", F.least(4 * F.log2(F.col("count") + 1), F.lit(127)).cast("int")).collect():
         ranks[at] = rank
     return F.lit(bytes(ranks))
 
 
-def _shingles(lines: DataFrame, ranks: Column, size: int) -> DataFrame:
-    """Add ``shingles``: distinct, as numbers that sort by rarity and then by hash."""
-    lines = computed(lines, _hashes=F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
-    lines = computed(lines, _ranks=F.transform("_hashes", lambda h: F.ascii(
-        F.substr(ranks, F.pmod(h, F.lit(CELLS)).cast("int") + 1, F.lit(1)).cast("string")).cast("long")))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_hashes") - size + 1, F.lit(1)))
-    one = lambda i: F.shiftleft(F.array_min(F.slice("_ranks", i, size)), 56).bitwiseOR(
-        F.shiftrightunsigned(F.xxhash64(F.slice("_hashes", i, size)), 8))
-    return computed(lines, shingles=F.sort_array(F.array_distinct(F.transform(starts, one)))).drop("_hashes", "_ranks")
+def _tokens(lines: DataFrame, ranks: Column) -> DataFrame:
+    """Add ``tokens``: the distinct words, as numbers that sort by rarity and then by hash."""
+    lines = computed(lines, _hashes=F.transform(F.array_distinct(line_words(F.col("line"))), lambda w: F.xxhash64(w)))
+    rank = lambda h: F.ascii(F.substr(ranks, F.pmod(h, F.lit(CELLS)).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
+    one = lambda h: F.shiftleft(rank(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    return computed(lines, tokens=F.array_sort(F.transform("_hashes", one))).drop("_hashes")
 
 
 def _place(rows: DataFrame, text: Column) -> Column:
@@ -52,59 +57,71 @@ def _place(rows: DataFrame, text: Column) -> Column:
 
 
 def _feasible(percent: int) -> Column:
-    """Length and position filter for a line and an earlier one that share a shingle."""
+    """Whether a line and an earlier one that share a word may be similar.
+
+    They need similar sizes and enough words behind the shared one, and few words that only one of them
+    has: those are at least as many as the bits in which their parities differ.
+    """
     n, m = F.col("n"), F.col("b_n")
     need = F.ceil(percent * (n + m) / (100 + percent))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.least(n - F.col("at"), m - F.col("b_at")) >= need)
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.least(n - F.col("at"), m - F.col("b_at")) >= need)
+            & (F.bit_count(F.col("bits").bitwiseXOR(F.col("b_bits"))) <= n + m - 2 * need))
 
 
-def remove_similar_lines(docs: DataFrame, text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, text: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with a struct column ``lines``: n_lines, removed (line numbers from 0) and text.
 
-    Earlier means an earlier row of ``docs``, or an earlier line of it; rows get their places in
-    one pass, so a lost executor cannot renumber them. Lines without words stay. NULL texts have no lines and stay NULL. An input
-    column called ``lines`` is replaced.
+    Lines are similar when they have ``percent`` of all their distinct words in common. Earlier means an
+    earlier row of ``docs``, or an earlier line of it; rows get their places in one pass, so a lost executor
+    cannot renumber them. A repeated row so keeps only its lines without words. NULL texts have no
+    lines and stay NULL, an empty table gives an empty one. An input column called ``lines`` is replaced.
     """
+    scratch = Scratch(docs.sparkSession)
     rows = stored(numbered(docs).withColumn("doc", F.monotonically_increasing_id()), "line-documents")
+    place = _place(rows, field(docs, text)).alias("place")
     lines = rows.select("doc", F.posexplode(F.split(field(docs, text), "\n")).alias("no", "line")).where(F.col("line").rlike(r"[^ \x09-\x0D]"))
+    keyed = lines.select("doc", "no", F.xxhash64("line").alias("key"), "line")
     ranks = _word_ranks(lines)
-    keyed = lines.withColumn("key", F.xxhash64("line"))
-    sets = _shingles(keyed, ranks, size)
-    n = F.size("shingles")
-    prefix = F.slice("shingles", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
-    place = _place(rows, field(docs, text)).alias("place")
-    sets = stored(sets.select("doc", "no", "key", n.alias("n"), prefix.alias("prefix"), place), "line-sets")
-    firsts = stored(sets.groupBy("key").agg(F.min("place").alias("place")), "line-firsts")
-    postings = sets.join(firsts, ["key", "place"], "left_semi").select("place", "key", "n", F.posexplode("prefix").alias("at", "shingle"))
-    postings = stored(postings, "line-postings")
-    heads = postings.groupBy("shingle").agg(F.min("place").alias("head"), F.count("*").alias("listed")).where("listed > 1")
-    lists = stored(postings.join(heads.drop("listed"), "shingle"), "line-lists")
+    # equal lines are one, which stands where the first of them does
+    places = scratch.stored(keyed.select("doc", "no", "key", place), "line-places")
+    firsts = scratch.stored(places.groupBy("key").agg(F.min("place").alias("place")), "line-firsts")
+    n = F.size("tokens")
+    prefix = F.slice("tokens", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
+    parities = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int)))")
+    sets = _tokens(keyed, ranks).select("key", place, n.alias("n"), parities.alias("bits"), prefix.alias("prefix"))
+    # half of a word's number is enough to find pairs: it can only add some
+    short = F.shiftright("token", 32).cast("int").alias("token")
+    postings = sets.join(firsts, ["key", "place"], "left_semi").select("key", "place", "n", "bits", F.posexplode("prefix").alias("at", "token"))
+    postings = scratch.stored(postings.withColumn("token", short), "line-postings")
+    heads = postings.groupBy("token").agg(F.min("place").alias("head"), F.count("*").alias("listed")).where("listed > 1").drop("listed")
+    lists = scratch.stored(postings.join(heads, "token"), "line-lists")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Keys of lines with a similar earlier line among ``pairs`` (key, b_key)."""
-        pairs = stored(pairs.distinct(), "line-pairs")
-        needed = stored(pairs.select("key").union(pairs.select("b_key")).distinct(), "line-needed")
-        # at most CELLS numbers tell most other lines apart before anything is shuffled
-        cell = F.pmod("key", F.lit(CELLS)).alias("cell")
+        pairs = scratch.stored(pairs.distinct(), "line-pairs")
+        needed = scratch.stored(pairs.select("key").union(pairs.select("b_key")).distinct(), "line-needed")
+        # at most WANTED numbers tell most other lines apart before anything is shuffled
+        cell = F.pmod("key", F.lit(WANTED)).alias("cell")
         found = keyed.select("key", "line", cell).join(F.broadcast(needed.select(cell).distinct()), "cell", "left_semi")
         found = found.join(needed, "key").dropDuplicates(["key"]).select("key", "line")
-        whole = stored(_shingles(found, ranks, size).select("key", "shingles"), "line-whole")
-        both = pairs.join(whole, "key").join(whole.select(F.col("key").alias("b_key"), F.col("shingles").alias("b_shingles")), "b_key")
-        common = F.size(F.array_intersect("shingles", "b_shingles"))
-        return both.where(100 * common >= percent * (F.size("shingles") + F.size("b_shingles") - common)).select("key").distinct()
+        whole = scratch.stored(_tokens(found, ranks).select("key", "tokens"), "line-whole")
+        both = pairs.join(whole, "key").join(whole.select(F.col("key").alias("b_key"), F.col("tokens").alias("b_tokens")), "b_key")
+        common = F.size(F.array_intersect("tokens", "b_tokens"))
+        return both.where(100 * common >= percent * (F.size("tokens") + F.size("b_tokens") - common)).select("key").distinct()
 
-    earlier = lists.select("shingle", *[F.col(c).alias(f"b_{c}") for c in ("place", "key", "n", "at")])
+    earlier = lists.select("token", *[F.col(c).alias(f"b_{c}") for c in ("place", "key", "n", "bits", "at")])
     # most copies are found by comparing a list with its first line; only the others need the rest of it
-    first = lists.where("place <> head").join(earlier.join(lists.where("place = head").select("shingle", F.col("place").alias("b_place")),
-                                                           ["shingle", "b_place"]), "shingle")
-    gone = stored(similar(first.where(_feasible(percent)).select("key", "b_key")), "line-copies")
-    rest = lists.where("place <> head").join(gone, "key", "left_anti").join(earlier, "shingle")
+    own = lists.where("place = head").select("token", *[F.col(c).alias(f"b_{c}") for c in ("key", "n", "bits", "at")])
+    first = lists.where("place <> head").join(own, "token").where(_feasible(percent))
+    gone = scratch.stored(similar(first.select("key", "b_key")), "line-copies")
+    rest = lists.where("place <> head").join(gone, "key", "left_anti").join(earlier, "token")
     rest = rest.where((F.col("b_place") < F.col("place")) & (F.col("b_place") != F.col("head")) & _feasible(percent))
-    gone = stored(gone.union(similar(rest.select("key", "b_key"))).withColumn("gone", F.lit(True)), "line-gone")
+    gone = scratch.stored(gone.union(similar(rest.select("key", "b_key"))).withColumn("gone", F.lit(True)), "line-gone")
 
     verdict = firsts.withColumnRenamed("place", "first").join(gone, "key", "left")
-    later = sets.select("doc", "no", "key", "place").join(verdict, "key").where((F.col("place") != F.col("first")) | F.col("gone"))
-    removed = later.groupBy("doc").agg(F.sort_array(F.collect_list("no")).alias("removed"))
+    later = places.join(verdict, "key").where((F.col("place") != F.col("first")) | F.col("gone"))
+    removed = stored(later.groupBy("doc").agg(F.sort_array(F.collect_list("no")).alias("removed")), "removed-lines")
+    scratch.clear()
     out = rows.join(removed, "doc", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
     parts = F.split(field(docs, text), "\n")
     kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("removed", i)), "\n")

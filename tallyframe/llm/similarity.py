@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyframe.llm.columns import read
-from tallyframe.llm.staging import stored
+from tallyframe.llm.staging import Scratch, stored
 from tallyframe.operators.graph import components
 
 CELLS = 1 << 18  # of the table of word counts that orders the n-grams
@@ -95,6 +95,7 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
     component; NULL keys are passed over for component_id.
     """
     session = docs.sparkSession
+    scratch = Scratch(session)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     counts = session.sparkContext.broadcast(_word_counts(rows.select("text")))
 
@@ -113,23 +114,23 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
 
     kind = docs.schema[key].dataType.simpleString()
     shape = "key string, text_hash long, n long, set_a long, set_b long, bits array<long>, prefix array<long>, prefix_id binary"
-    measured = stored(rows.withColumn("key", F.col("key").cast("string")).mapInPandas(measure, shape)
+    measured = scratch.stored(rows.withColumn("key", F.col("key").cast("string")).mapInPandas(measure, shape)
                       .withColumn("at", F.monotonically_increasing_id()), "ngram-sets")
     # equal sets are one class, classes with the same prefix and size one group
     own = ["set_a", "set_b"]
-    classes = stored(measured.where("n > 0").groupBy(*own).agg(
+    classes = scratch.stored(measured.where("n > 0").groupBy(*own).agg(
         F.min("at").alias("id"), F.count("*").alias("copies"), F.min("text_hash").alias("text_hash"),
         F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix_id").alias("prefix_id")), "ngram-classes")
     groups = classes.groupBy("n", "prefix_id").agg(F.max(F.struct("copies", (-F.col("id")).alias("id"))).alias("top"))
     groups = groups.select("n", "prefix_id", "top.copies", (-F.col("top.id")).alias("group"))
-    members = stored(classes.drop("copies").join(groups.drop("copies"), ["n", "prefix_id"]).drop("prefix_id"), "ngram-groups")
+    members = scratch.stored(classes.drop("copies").join(groups.drop("copies"), ["n", "prefix_id"]).drop("prefix_id"), "ngram-groups")
     postings = groups.drop("prefix_id", "n").join(measured.select(F.col("at").alias("group"), "n", "prefix"), "group")
-    postings = stored(postings, "ngram-prefixes").select("group", "copies", "n", F.posexplode("prefix").alias("at", "gram"))
+    postings = scratch.stored(postings, "ngram-prefixes").select("group", "copies", "n", F.posexplode("prefix").alias("at", "gram"))
     common = postings.groupBy("gram").agg(F.count("*").alias("listed")).where("listed > 1").select("gram")
-    lists = stored(postings.join(common, "gram"), "ngram-postings")
+    lists = scratch.stored(postings.join(common, "gram"), "ngram-postings")
     heads = lists.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("group")).alias("id"), "n", "at")).alias("head"))
     heads = heads.select("gram", (-F.col("head.id")).alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at"))
-    lists = stored(lists.join(heads, "gram"), "ngram-lists")
+    lists = scratch.stored(lists.join(heads, "gram"), "ngram-lists")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -137,14 +138,14 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (src, dst) whose sets are similar."""
-        pairs = stored(pairs, "ngram-pairs")
+        pairs = scratch.stored(pairs, "ngram-pairs")
         ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
-        needed = stored(members.join(ids, "id").select("id", "text_hash"), "ngram-needed")
+        needed = scratch.stored(members.join(ids, "id").select("id", "text_hash"), "ngram-needed")
         # at most CELLS numbers tell most other texts apart before anything is shuffled
         cell = F.pmod("text_hash", F.lit(CELLS)).alias("cell")
         texts = rows.select("text", "text_hash", cell).join(F.broadcast(needed.select(cell).distinct()), "cell", "left_semi")
         texts = texts.join(needed, "text_hash").dropDuplicates(["text_hash"]).select("id", "text")
-        whole = stored(texts.mapInPandas(grams, "id long, grams array<long>"), "ngram-whole")
+        whole = scratch.stored(texts.mapInPandas(grams, "id long, grams array<long>"), "ngram-whole")
         a, b = (whole.select(F.col("id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("src", "dst"))
         both = pairs.join(a, "src").join(b, "dst").withColumn("common", F.size(F.array_intersect("src_grams", "dst_grams")))
         union = F.size("src_grams") + F.size("dst_grams") - F.col("common")
@@ -156,23 +157,24 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
     stars = stars.union(members.where("group <> id").select("group", F.col("group").alias("head"))).distinct()
     heads_ = members.where("group = id").select(F.col("id").alias("head"), F.col("bits").alias("head_bits"), F.col("n").alias("head_n"))
     pairs = members.join(stars, "group").join(heads_, "head").where((F.col("id") != F.col("head")) & near("", "head_"))
-    links = stored(verified(pairs.select(F.col("id").alias("src"), F.col("head").alias("dst"))), "ngram-links")
+    links = scratch.stored(verified(pairs.select(F.col("id").alias("src"), F.col("head").alias("dst"))), "ngram-links")
     # then those outside the head's component against the whole list
-    label = stored(components(links).select(F.col("handle").alias("id"), "component"), "ngram-components")
+    label = scratch.stored(components(links).select(F.col("handle").alias("id"), "component"), "ngram-components")
     labelled = members.join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
     of_head = labelled.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
-    spread = stored(lists.select("gram", "group", "at", "head").join(labelled, "group").join(of_head, "head"), "ngram-members")
+    spread = scratch.stored(lists.select("gram", "group", "at", "head").join(labelled, "group").join(of_head, "head"), "ngram-members")
     spread = spread.select("gram", "id", "n", "at", "bits", "component", (F.col("component") != F.col("head_component")).alias("outside"))
     others = spread.select("gram", *[F.col(c).alias(f"b_{c}") for c in spread.columns if c != "gram"])
     rest = spread.where("outside").join(others, "gram").where(
         (F.col("component") != F.col("b_component")) & (~F.col("b_outside") | (F.col("id") < F.col("b_id"))) & _feasible("", "b_", percent) & near("", "b_"))
     inner = _within_groups(labelled)
     pairs = rest.select(F.col("id").alias("src"), F.col("b_id").alias("dst")).union(inner.where(near("", "b_")).select("id", "b_id")).distinct()
-    links = stored(links.union(verified(pairs)), "ngram-all-links")
+    links = scratch.stored(links.union(verified(pairs)), "ngram-all-links")
     label = components(links).select(F.col("handle").alias("id"), "component")
     found = classes.select("id", *own).join(label, "id", "left").select(*own, F.coalesce("component", "id").alias("component"))
     placed = stored(measured.select("key", "n", *own, "at").join(found, own, "left").select(
         F.col("key").cast(kind).alias(key), "n", F.coalesce("component", "at").alias("component")), "ngram-rows")
+    scratch.clear()
     least = placed.groupBy("component").agg(F.min(key).alias("component_id"))
     return placed.join(least, "component").select(key, F.col("n").alias("n_shingles"), "component_id")
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.session import checkpoint_root
 
 
-def new_path(spark, purpose: str) -> str:
+def new_path(spark: SparkSession, purpose: str) -> str:
     """A path below ``spark.checkpoint.dir`` that no other run uses."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
@@ -23,3 +23,26 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run of an operator, removed once its result is stored.
+
+    ``clear`` removes just the folders that this object made itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, []
+
+    def stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        """As the function of that name, for a table that no result reads."""
+        path = new_path(self._spark, purpose)
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        for name in self._paths:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._paths = []

@@ -8,7 +8,7 @@ from tallyframe.llm.lines import remove_similar_lines
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def direct(texts, size=5, percent=80):
+def direct(texts, percent=80):
     """Removed line numbers by comparing every line with all before it."""
     seen, out = [], []
     for text in texts:
@@ -17,7 +17,7 @@ def direct(texts, size=5, percent=80):
             w = WORD.findall(line)
             if not w:
                 continue
-            s = {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))}
+            s = set(w)
             if any(100 * len(s & t) >= percent * len(s | t) for t in seen):
                 removed.append(no)
             seen.append(s)
@@ -28,7 +28,7 @@ def direct(texts, size=5, percent=80):
 def test_removed_lines_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(5)
     some = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
-    bases, texts = [some(n) for n in (3, 5, 12, 30, 60, 60, 90)], [None, "", " \n\n", "a", "a\na \nb", "x " * 3000]
+    bases, texts = [some(n) for n in (3, 5, 12, 30, 60, 60, 90)], [None, "", " \n\n", "a", "a\na \nb", "x " * 3000, "a\tb\r", "b \x0b a"]
     for _ in range(80):
         lines = []
         for _ in range(rng.randrange(1, 5)):
@@ -47,6 +47,13 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(spark):
     assert remove_similar_lines(docs.limit(0)).count() == 0
 
 
+def test_a_long_line_with_one_changed_word_is_a_copy(spark):
+    words = [f"w{i}" for i in range(20)]
+    texts = [" ".join(words), " ".join([*words[:10], "new", *words[11:]]), "\t".join(words[::-1]), " ".join([*words[:10], *"abcdefghij"])]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.lines.removed for r in remove_similar_lines(docs).collect()} == {0: [], 1: [0], 2: [0], 3: []}
+
+
 def test_the_earlier_line_stays_whatever_the_sizes_of_the_files(spark, monkeypatch):
     line = "the same seven words in every text"
     # later partitions make larger files, which are read first
