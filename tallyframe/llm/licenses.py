@@ -57,6 +57,9 @@ TEXTS = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in fil
 #: All of them; what follows a slash tells forms of one license apart.
 TEMPLATES = NOTICES | {f"{name}/header": text for name, text in HEADERS.items()} | {f"{name}/text": text for name, text in TEXTS.items()}
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Words that tell one license from another. A notice names its license only if all of its own stand there, and no other.
+NAMING = re.compile(r"""mit|isc|apache|bsd|zlib|unlicense|boost|artistic|eclipse|mozilla|mpl|gnu|[al]?gpl|affero|lesser
+    |[0-4]-clause|cc0?|(?:cc-)?by(?:-(?:nc|nd|sa))+|cc-by|attribution(?:-\w+)*|noncommercial|noderivatives|sharealike|v?\d+(?:\.\d+)?""", re.VERBOSE)
 #: How often words occur in all templates.
 USUAL = Counter(WORD.findall(" ".join(TEMPLATES.values()).lower()))
 
@@ -110,6 +113,8 @@ class Scanner:
         self.notices = {name: WORD.findall(text.lower()) for name, text in sorted(notices.items())}
         self.least, self.gap = least, gap
         self.counts = {name: Counter(notice) for name, notice in self.notices.items()}
+        # whole license texts are long enough to tell themselves apart
+        self.naming = {name: {j for j, w in enumerate(notice) if NAMING.fullmatch(w)} for name, notice in self.notices.items() if not name.endswith("/text")}
         self.anchors: dict[str, dict[str, list[int]]] = {}
         for name, notice in self.notices.items():
             rarest = sorted(range(len(notice)), key=lambda j: (self.counts[name][notice[j]], USUAL[notice[j]], j))
@@ -141,9 +146,20 @@ class Scanner:
                 if sum(min(k, held[w]) for w, k in counts.items()) < self.least * n:
                     break  # the narrower windows hold no more
                 pairs = align(part, notice)
-                if len(pairs) >= self.least * n:
+                if len(pairs) >= self.least * n and self._names(name, words, a, pairs):
                     yield len(pairs), a + pairs[0][0], a + pairs[-1][0] + 1
 
+    def _names(self, name: str, words: list[str], a: int, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the words that name the license all align, with no other such word among them."""
+        own = self.naming.get(name)
+        if not own:
+            return True
+        placed = {j: a + i for i, j in pairs}
+        if not own <= placed.keys():
+            return False
+        aligned, places = set(placed.values()), [placed[j] for j in own]
+        return not any(NAMING.fullmatch(words[i]) for i in range(min(places), max(places) + 1) if i not in aligned)
+
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """The notices of a text in order: name, coverage, first word, words spanned.
 

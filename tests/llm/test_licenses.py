@@ -1,6 +1,7 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyframe.llm import licenses
 from tallyframe.llm.licenses import HEADERS, NOTICES, TEMPLATES, TEXTS, Scanner, align, scan_licenses
 
 TEXT = st.lists(st.sampled_from("abcdefgh"), max_size=14)
@@ -63,3 +64,15 @@ def test_notices_close_together_are_all_found():
     assert names("Released under the MIT License. Licensed under the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
     assert names("This is released under the MIT License. It is released under the MIT License too, the end.") == ["MIT", "MIT"]
     assert names(f"{NOTICES['MIT']} " * 5 + f"{HEADERS['GPL-3.0']} {NOTICES['CC-BY-4.0']} {TEXTS['BSD-3-Clause']}") == ["MIT"] * 5 + ["GPL-3.0", "CC-BY-4.0", "BSD-3-Clause"]
+
+
+def test_texts_close_to_a_notice_name_no_other_license():
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    affero = licenses.HEADERS["GPL-3.0"].replace("GNU General", "GNU Affero General")
+    for text in ("The prisoner was released under the new license.", "Released under the ISC License.", "Released under the BSD 2-Clause License.",
+                 "Licensed under CC BY-NC-ND 4.0.", affero, "This work is licensed under the GNU Affero General Public License, version 3."):
+        assert scanner.scan(text) == [], text
+    for text, name in (("It was released under the MIT license", "MIT"), ("This book is licensed under the GNU General Public License, version 2!", "GPL-2.0"),
+                       ("Released under a BSD 3-Clause License.", "BSD-3-Clause"), (licenses.HEADERS["GPL-3.0"], "GPL-3.0"), (licenses.HEADERS["LGPL-3.0"], "LGPL-3.0"),
+                       (licenses.HEADERS["GPL-2.0"].replace("useful", "of use"), "GPL-2.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0")):
+        assert [hit[0] for hit in scanner.scan(text)] == [name], text
