@@ -13,7 +13,7 @@ from tallyframe.functions.times import as_instant, as_wall_clock
 from tallyframe.plans import traffic
 from tallyframe.plans.weblog import LOG_COLUMNS, search_sessions
 from tallyframe.sources.lines import scan_columns, with_offsets
-from tallyframe.streaming.sinks import batch_tag, epoch_folders, keyed_upsert
+from tallyframe.streaming.sinks import batch_tag, epoch_folders, keyed_upsert, stored_rows
 
 LOG_SCHEMA = ("log_time string, user_id string, query string, rank_click string, url string, "
               "event_ts timestamp_ntz, received_at timestamp_ntz")
@@ -126,7 +126,7 @@ def start_flow_ingest(spark, source, sink, checkpoint, available_now=True) -> St
     """Typed traffic records and quarantined lines of files as they land.
 
     The file source hands whole files to a micro-batch, so byte offsets are rebuilt inside
-    each batch; every batch writes ``records/epoch=<id>`` and ``quarantine/epoch=<id>``.
+    each batch; every batch writes a folder of its own below ``records`` and ``quarantine``.
     """
     raw = scan_columns(line_stream(spark, source))
 
@@ -143,10 +143,10 @@ def start_user_sessions(spark, source, store, checkpoint, available_now=True,
                         gap_minutes: int = 30) -> StreamingQuery:
     """Search sessions per user, kept current while rows arrive; late rows are never dropped.
 
-    Every batch stores its new distinct rows under ``<store>/rows/epoch=<id>/ubucket=<b>``
+    Every batch stores its new distinct rows under ``<store>/rows/epoch=<stream and batch>/ubucket=<b>``
     (``b`` a hash bucket of the user) and recomputes the sessions of the users it touched
-    from all their stored rows, reading only the touched buckets, so a late row can merge or
-    extend sessions reported before. Sessions are committed to ``<store>/sessions`` per
+    from all their stored rows, those of earlier streams included, reading only the touched buckets,
+    so a late row can merge or extend sessions reported before. Sessions are committed to ``<store>/sessions`` per
     epoch; a replayed epoch is skipped.
     """
     from tallyframe.sources.snapshots import SnapshotTable
@@ -155,15 +155,6 @@ def start_user_sessions(spark, source, store, checkpoint, available_now=True,
     sessions_path = f"{store.rstrip('/')}/sessions"
     ubucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
 
-    def stored_rows(s: SparkSession, buckets: list[int], before: int) -> DataFrame | None:
-        try:
-            rows = s.read.parquet(rows_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            return None
-        return rows.where((F.col("epoch") < before) & F.col("ubucket").isin(buckets))
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         table = SnapshotTable(s, sessions_path, SESSION_SCHEMA)
@@ -176,13 +167,15 @@ def start_user_sessions(spark, source, store, checkpoint, available_now=True,
             buckets = [r[0] for r in new.select("ubucket").distinct().collect()]
             if not buckets:
                 return
-            stored = stored_rows(s, buckets, epoch_id)
-            # rows already stored by earlier epochs; EXCEPT compares NULLs as equal
-            fresh = new if stored is None else new.subtract(stored.select(*LOG_COLUMNS, "ubucket"))
+            touched_buckets = F.col("ubucket").isin(buckets)
+            stored = stored_rows(s, rows_path)
+            # rows that other batches stored; EXCEPT compares NULLs as equal
+            fresh = new if stored is None else new.subtract(
+                stored.where((F.col("epoch") != tag) & touched_buckets).select(*LOG_COLUMNS, "ubucket"))
             (fresh.sortWithinPartitions("ubucket").write.mode("overwrite").partitionBy("ubucket")
-             .parquet(f"{rows_path}/epoch={epoch_id}"))
+             .parquet(f"{rows_path}/epoch={tag}"))
             users = new.select("user_id").distinct()
-            history = stored_rows(s, buckets, epoch_id + 1).select(*LOG_COLUMNS)
+            history = stored_rows(s, rows_path).where(touched_buckets).select(*LOG_COLUMNS)
             touched = history.join(users, "user_id", "left_semi")
             sessions = search_sessions(touched, gap_minutes)
             kept = table.current().join(users, "user_id", "left_anti")

@@ -1,5 +1,6 @@
 import os
 import time
+from datetime import datetime
 
 import pytest
 
@@ -9,11 +10,12 @@ from tallyframe.operators.joins import anti_join
 from tallyframe.plans import weblog
 from tallyframe.plans.housing import normalized_district
 from tallyframe.plans.traffic import daily_phone_totals, phone_totals
+from tallyframe.plans.wordtable import round_trip
 from tallyframe.sources.delimited import to_text_line
 from tallyframe.sources.lines import read_text
 from tallyframe.sources.snapshots import SnapshotTable
-from tallyframe.streaming.jobs import WORD_COUNTS_SCHEMA, line_stream, start_word_count
-from tallyframe.streaming.sinks import read_upserted
+from tallyframe.streaming.jobs import RECORD_SCHEMA, SESSION_SCHEMA, WORD_COUNTS_SCHEMA, line_stream, start_flow_ingest, start_user_sessions, start_word_count
+from tallyframe.streaming.sinks import read_epoch_folders, read_upserted
 
 
 def test_files_of_any_age_are_counted(spark, scratch):
@@ -91,3 +93,33 @@ def test_text_without_offsets_is_read_without_python_or_shuffle(spark, scratch):
     plan = words._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "Pandas" not in plan
     assert [r.line for r in read_text(spark, scratch).collect()] == ["red blue\r", "", "green"]
+
+
+def test_a_stream_that_starts_anew_neither_doubles_nor_loses_lines(spark, scratch):
+    src, sink = scratch + "/in", scratch + "/sink"
+    os.makedirs(src)
+    line = "\t".join(["1700000000000", "1590001", "AP", "ip", "h", "c", "1", "2", "3", "4", "200"])
+    for name, progress in (("a", "one"), ("b", "one"), ("c", "two"), ("c", "two")):
+        with open(f"{src}/{name}.dat", "w") as f:
+            f.write(line + "\n")
+        start_flow_ingest(spark, src, sink, f"{scratch}/{progress}").awaitTermination()
+        landed = sorted(os.listdir(src))
+        assert sorted(r.file_name for r in read_epoch_folders(spark, sink, "records", RECORD_SCHEMA).collect()) == landed
+
+
+def test_sessions_of_an_earlier_stream_are_continued(spark, scratch):
+    store, at = scratch + "/store", lambda minute: datetime(2026, 3, 2, 10, minute)
+    rows = lambda *minutes: [("10:00:00", "u", "q", "1 1", None, at(m), at(m)) for m in minutes]
+    shape = "log_time string, user_id string, query string, rank_click string, url string, event_ts timestamp_ntz, received_at timestamp_ntz"
+    for name, minutes in (("one", (0, 10)), ("two", (20,))):
+        spark.createDataFrame(rows(*minutes), shape).coalesce(1).write.parquet(f"{scratch}/{name}")
+        start_user_sessions(spark, f"{scratch}/{name}", store, f"{scratch}/{name}-progress").awaitTermination()
+    (session,) = SnapshotTable(spark, f"{store}/sessions", SESSION_SCHEMA).current().collect()
+    assert (session.session_start, session.session_end, session.lines) == (at(0), at(20), 3)
+
+
+def test_words_with_line_separators_are_imported(spark, scratch):
+    words = spark.createDataFrame([(1, "a\u2028b", 5), (2, "c\u0085", None)], "id long, word string, number int")
+    words.write.parquet(f"{scratch}/table")
+    table = round_trip(spark, f"{scratch}/table", f"{scratch}/text")
+    assert sorted((r.word, r.number or 0) for r in table.collect()) == sorted((r.word, r.number or 0) for r in words.union(words).collect())
