@@ -16,7 +16,7 @@ from tallyframe.functions.fields import is_integer_text, strip_bom, to_integer,
 from tallyframe.functions.times import FIRST_MILLIS, LAST_MILLIS, utc_from_millis, utc_hour_from_millis
 from tallyframe.operators.aggregate import sum_by
 from tallyframe.operators.ingest import filter_width, quality_counts, store_with_quarantine
-from tallyframe.operators.ranking import with_global_position
+from tallyframe.operators.ranking import top_distinct_per_group, with_global_position
 from tallyframe.operators.routing import bucket_by_prefix, write_routed
 from tallyframe.session import new_work_dir
 from tallyframe.sources.delimited import write_delimited
@@ -228,6 +228,17 @@ def traffic_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return hourly_traffic(flow_lines(spark, root))
 
 
+def daily_top_hosts(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, every host whose traffic is among the day's ``k`` highest distinct totals, with its dense rank."""
+    df = timed_records(lines).select(F.to_date(utc_from_millis("_ms")).alias("day"), F.get(F.col("_f"), 4).alias("host"), "up_bytes", "down_bytes")
+    totals = sum_by(df.where("host <> ''"), ["day", "host"], ["up_bytes", "down_bytes"]).withColumn("total_bytes", F.col("up_bytes") + F.col("down_bytes"))
+    return top_distinct_per_group(totals, ["day"], "total_bytes", k).select("day", "host", "rank", "up_bytes", "down_bytes", "total_bytes")
+
+
+def traffic_daily_top_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return daily_top_hosts(flow_lines(spark, root))
+
+
 def upload_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per routing bucket, exact phone count and approximate p50/p90/p99 of per-phone up
     bytes; ``percentile_approx`` keeps a bounded sketch per bucket with rank error about
@@ -364,6 +375,13 @@ SELECT date_trunc('hour', make_timestamp(ms * 1000)) AS hour_start, count(*)::BI
        sum(down_bytes)::BIGINT AS down_bytes
 FROM r WHERE ms IS NOT NULL GROUP BY 1"""
 
+TRAFFIC_DAILY_TOP_HOSTS_SQL = _FLOW + """
+, day_hosts AS (SELECT make_timestamp(ms * 1000)::DATE AS day, f[5] AS host, sum(up_bytes)::BIGINT AS up_bytes, sum(down_bytes)::BIGINT AS down_bytes
+        FROM r WHERE ms IS NOT NULL AND f[5] <> '' GROUP BY 1, 2),
+day_totals AS (SELECT *, up_bytes + down_bytes AS total_bytes FROM day_hosts)
+SELECT day, host, rank, up_bytes, down_bytes, total_bytes FROM (
+  SELECT *, (dense_rank() OVER (PARTITION BY day ORDER BY total_bytes DESC))::INTEGER AS rank FROM day_totals) WHERE rank <= 10"""
+
 
 # --- usage profiles ------------------------------------------------------------------------
 
