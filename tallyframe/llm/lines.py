@@ -26,21 +26,25 @@ def line_words(line: Column) -> Column:
 
 
 def _word_ranks(lines: DataFrame) -> Column:
-    """A byte per hashed cell: a class from 0 to 127 of how often the cell's words occur."""
-    cell = F.pmod(F.xxhash64("word"), F.lit(CELLS)).cast("int").alias("cell")
+    """A number per hashed cell: a class from 0 to 127 of how often the cell's words occur."""
+    cell = F.xxhash64("word").bitwiseAND(CELLS - 1).cast("int").alias("cell")
     counts = lines.select(F.explode(line_words(F.col("line"))).alias("word")).groupBy(cell).count()
-    ranks = bytearray(CELLS)
+    ranks = [0] * CELLS
     for at, rank in counts.select("cell", F.least(4 * F.log2(F.col("count") + 1), F.lit(127)).cast("int")).collect():
         ranks[at] = rank
-    return F.lit(bytes(ranks))
+    return F.split(F.lit(" ".join(map(str, ranks))), " ").cast("array<bigint>")
 
 
 def _tokens(lines: DataFrame, ranks: Column) -> DataFrame:
     """Add ``tokens``: the distinct words, as numbers that sort by rarity and then by hash."""
-    lines = computed(lines, _hashes=F.transform(F.array_distinct(line_words(F.col("line"))), lambda w: F.xxhash64(w)))
-    rank = lambda h: F.ascii(F.substr(ranks, F.pmod(h, F.lit(CELLS)).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
-    one = lambda h: F.shiftleft(rank(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-    return computed(lines, tokens=F.array_sort(F.transform("_hashes", one))).drop("_hashes")
+    lines = computed(lines, _hashes=_hashes(F.col("line")))
+    one = lambda h: F.shiftleft(F.get(ranks, h.bitwiseAND(CELLS - 1).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    return computed(lines, tokens=F.sort_array(F.transform("_hashes", one))).drop("_hashes")
+
+
+def _hashes(line: Column) -> Column:
+    """A line's distinct words by 64-bit hash."""
+    return F.array_distinct(F.transform(line_words(line), lambda w: F.xxhash64(w)))
 
 
 def _place(rows: DataFrame, text: Column) -> Column:
@@ -78,47 +82,48 @@ def remove_similar_lines(docs: DataFrame, text: str = "text", percent: int = 80)
     """
     scratch = Scratch(docs.sparkSession)
     rows = stored(numbered(docs).withColumn("doc", F.monotonically_increasing_id()), "line-documents")
-    place = _place(rows, field(docs, text)).alias("place")
     lines = rows.select("doc", F.posexplode(F.split(field(docs, text), "\n")).alias("no", "line")).where(F.col("line").rlike(r"[^ \x09-\x0D]"))
-    keyed = lines.select("doc", "no", F.xxhash64("line").alias("key"), "line")
+    lines = lines.withColumn("place", _place(rows, field(docs, text)))
     ranks = _word_ranks(lines)
     # equal lines are one, which stands where the first of them does
-    places = scratch.stored(keyed.select("doc", "no", "key", place), "line-places")
+    places = scratch.stored(lines.select("doc", "no", "place", F.xxhash64("line").alias("key")), "line-places")
     firsts = scratch.stored(places.groupBy("key").agg(F.min("place").alias("place")), "line-firsts")
     n = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
-    parities = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int)))")
-    sets = _tokens(keyed, ranks).select("key", place, n.alias("n"), parities.alias("bits"), prefix.alias("prefix"))
     # half of a word's number is enough to find pairs: it can only add some
-    short = F.shiftright("token", 32).cast("int").alias("token")
-    postings = sets.join(firsts, ["key", "place"], "left_semi").select("key", "place", "n", "bits", F.posexplode("prefix").alias("at", "token"))
-    postings = scratch.stored(postings.withColumn("token", short), "line-postings")
+    short = F.transform(prefix, lambda t: F.shiftright(t, 32).cast("int"))
+    parities = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int)))")
+    sets = _tokens(lines.select("place", "line"), ranks).select("place", n.alias("n"), parities.alias("bits"), short.alias("prefix"))
+    postings = sets.join(firsts, "place", "left_semi").select("place", "n", "bits", F.posexplode("prefix").alias("at", "token"))
+    postings = scratch.stored(postings, "line-postings")
     heads = postings.groupBy("token").agg(F.min("place").alias("head"), F.count("*").alias("listed")).where("listed > 1").drop("listed")
     lists = scratch.stored(postings.join(heads, "token"), "line-lists")
+    scratch.clear("line-postings")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Keys of lines with a similar earlier line among ``pairs`` (key, b_key)."""
+        """Places of lines with a similar earlier line among ``pairs`` (place, b_place)."""
         pairs = scratch.stored(pairs.distinct(), "line-pairs")
-        needed = scratch.stored(pairs.select("key").union(pairs.select("b_key")).distinct(), "line-needed")
+        needed = scratch.stored(pairs.select("place").union(pairs.select("b_place")).distinct(), "line-needed")
         # at most WANTED numbers tell most other lines apart before anything is shuffled
-        cell = F.pmod("key", F.lit(WANTED)).alias("cell")
-        found = keyed.select("key", "line", cell).join(F.broadcast(needed.select(cell).distinct()), "cell", "left_semi")
-        found = found.join(needed, "key").dropDuplicates(["key"]).select("key", "line")
-        whole = scratch.stored(_tokens(found, ranks).select("key", "tokens"), "line-whole")
-        both = pairs.join(whole, "key").join(whole.select(F.col("key").alias("b_key"), F.col("tokens").alias("b_tokens")), "b_key")
-        common = F.size(F.array_intersect("tokens", "b_tokens"))
-        return both.where(100 * common >= percent * (F.size("tokens") + F.size("b_tokens") - common)).select("key").distinct()
-
-    earlier = lists.select("token", *[F.col(c).alias(f"b_{c}") for c in ("place", "key", "n", "bits", "at")])
+        cell = F.pmod(F.xxhash64("place"), F.lit(WANTED)).alias("cell")
+        found = lines.select("place", "line", cell).join(F.broadcast(needed.select(cell).distinct()), "cell", "left_semi")
+        found = found.join(needed, "place").select("place", _hashes(F.col("line")).alias("words"))
+        whole = scratch.stored(found, "line-whole")
+        both = pairs.join(whole, "place").join(whole.select(F.col("place").alias("b_place"), F.col("words").alias("b_words")), "b_place")
+        both = computed(both, common=F.size(F.array_intersect("words", "b_words")))
+        return both.where(100 * F.col("common") >= percent * (F.size("words") + F.size("b_words") - F.col("common"))).select("place").distinct()
+
+    earlier = lists.select("token", *[F.col(c).alias(f"b_{c}") for c in ("place", "n", "bits", "at")])
     # most copies are found by comparing a list with its first line; only the others need the rest of it
-    own = lists.where("place = head").select("token", *[F.col(c).alias(f"b_{c}") for c in ("key", "n", "bits", "at")])
+    own = lists.where("place = head").select("token", *[F.col(c).alias(f"b_{c}") for c in ("place", "n", "bits", "at")])
     first = lists.where("place <> head").join(own, "token").where(_feasible(percent))
-    gone = scratch.stored(similar(first.select("key", "b_key")), "line-copies")
-    rest = lists.where("place <> head").join(gone, "key", "left_anti").join(earlier, "token")
+    gone = scratch.stored(similar(first.select("place", "b_place")), "line-copies")
+    scratch.clear("line-pairs", "line-needed", "line-whole")
+    rest = lists.where("place <> head").join(gone, "place", "left_anti").join(earlier, "token")
     rest = rest.where((F.col("b_place") < F.col("place")) & (F.col("b_place") != F.col("head")) & _feasible(percent))
-    gone = scratch.stored(gone.union(similar(rest.select("key", "b_key"))).withColumn("gone", F.lit(True)), "line-gone")
+    gone = scratch.stored(gone.union(similar(rest.select("place", "b_place"))).withColumn("gone", F.lit(True)), "line-gone")
 
-    verdict = firsts.withColumnRenamed("place", "first").join(gone, "key", "left")
+    verdict = firsts.join(gone, "place", "left").withColumnRenamed("place", "first")
     later = places.join(verdict, "key").where((F.col("place") != F.col("first")) | F.col("gone"))
     removed = stored(later.groupBy("doc").agg(F.sort_array(F.collect_list("no")).alias("removed")), "removed-lines")
     scratch.clear()

@@ -131,6 +131,7 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
     heads = lists.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("group")).alias("id"), "n", "at")).alias("head"))
     heads = heads.select("gram", (-F.col("head.id")).alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at"))
     lists = scratch.stored(lists.join(heads, "gram"), "ngram-lists")
+    scratch.clear("ngram-prefixes", "ngram-postings")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

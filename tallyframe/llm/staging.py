@@ -14,6 +14,20 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+#: With this setting Spark removes shuffle files when their query ends, not when the driver next collects garbage.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, path: str) -> None:
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_SHUFFLES)
+    conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        conf.set(CLEAN_SHUFFLES, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as a table and read back.
 
@@ -21,7 +35,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     takes nothing with it.
     """
     path = new_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    _write(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -38,11 +52,13 @@ class Scratch:
         """As the function of that name, for a table that no result reads."""
         path = new_path(self._spark, purpose)
         self._paths.append(path)
-        df.write.parquet(path)
+        _write(df, path)
         return self._spark.read.schema(df.schema).parquet(path)
 
-    def clear(self) -> None:
-        for name in self._paths:
+    def clear(self, *purposes: str) -> None:
+        """Remove the tables written for ``purposes``, by default all."""
+        done = [p for p in self._paths if not purposes or p.rpartition("/")[2].rpartition("-")[0] in purposes]
+        for name in done:
             path = self._spark._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
-        self._paths = []
+        self._paths = [p for p in self._paths if p not in done]
