@@ -15,6 +15,7 @@ import struct
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 import pandas as pd
@@ -75,13 +76,20 @@ def zip_members(read_at: RangeRead, length: int) -> dict[str, Member]:
     return found
 
 
-def _record(page_id, url, payload: bytes | None, n: int, sha1: str, refers_to) -> bytes:
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the path in it; ``s3a`` and ``s3n`` are Spark's names for ``s3``."""
+    scheme, colon, rest = path.partition("://")
+    return fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+
+
+def _record(page_id, url, payload: bytes | None, n: int, sha1: str, refers_to, date: str) -> bytes:
     """One gzip member holding a response, or a revisit that has headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {n}\r\n\r\n".encode()
     block = http + (payload or b"")
     fields = {
         "WARC-Type": "response" if payload is not None else "revisit",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Date": date,
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(sha1)).decode(),
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": len(block),
@@ -113,6 +121,7 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 1000, reco
     Of equal payloads of at least ``least_shared`` bytes only that with the largest page_id is
     stored, as a response; the others revisit it. A row that repeats this page_id with the same
     payload is a response too. NULL payloads are empty. Files hold up to ``records`` records.
+    All records carry the time of this call as their date, as pages hold none.
     Only files of tasks that ended well are listed, so repeated attempts do no harm.
     """
     body = F.coalesce("html", F.lit(""))
@@ -123,9 +132,11 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 1000, reco
     pages = pages.select(F.col("page_id").cast("string"), "url", F.when(~revisit, F.col("html")).alias("html"), "n", "sha1",
                          F.col("first").cast("string"))
 
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _located(folder)
         row = next(rows, None)
         while row is not None:
             store.create_dir(base, recursive=True)
@@ -134,7 +145,7 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 1000, reco
                 with pack.open(RECORDS, "w", force_zip64=True) as member:
                     while row is not None and len(index) < records:
                         page_id, url, html, n, sha1, first = row
-                        packed = _record(page_id, url, None if html is None else html.encode(), n, sha1, first)
+                        packed = _record(page_id, url, None if html is None else html.encode(), n, sha1, first, date)
                         member.write(packed)
                         index.append((page_id, at, len(packed)))
                         at += len(packed)
@@ -152,7 +163,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):
-            store, name = fs.FileSystem.from_uri(path)
+            store, name = _located(path)
             with store.open_input_file(name) as file:
                 members = zip_members(file.read_at, file.size())
                 index, rows = json.loads(file.read_at(members[INDEX].size, members[INDEX].start)), []

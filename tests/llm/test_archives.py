@@ -1,5 +1,7 @@
 import hashlib
 import io
+import json
+import re
 import zipfile
 
 import pytest
@@ -54,3 +56,25 @@ def test_pages_survive_the_round_trip(spark, scratch):
     assert got == sorted(want)
     empty = archives.write_archives(pages.limit(0), scratch + "/none")
     assert archives.read_archives(empty).count() == 0
+
+
+def test_records_have_the_fields_that_the_format_requires(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "x" * 1000), (2, "u", "x" * 1000)], "page_id long, url string, html string").coalesce(1)
+    for file in archives.write_archives(pages, scratch + "/dated").collect():
+        store, name = archives._located(file.path)
+        with store.open_input_file(name) as f:
+            data = f.read()
+        members = members_of(data)
+        index, start = members[archives.INDEX], members[archives.RECORDS].start
+        for _, at, n in json.loads(data[index.start:index.start + index.size]):
+            fields, _, _ = archives.parse_record(data[start + at:start + at + n])
+            assert {"warc-type", "warc-record-id", "content-length"} <= fields.keys()
+            assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["warc-date"])
+
+
+def test_object_store_folders_go_by_the_names_that_spark_uses(monkeypatch):
+    class Recorder:
+        from_uri = staticmethod(lambda uri: uri)
+
+    monkeypatch.setattr(archives.fs, "FileSystem", Recorder)
+    assert [archives._located(p) for p in ("s3a://b/x", "s3://b/x", "hdfs://h/x", "/x")] == ["s3://b/x", "s3://b/x", "hdfs://h/x", "/x"]
