@@ -1,7 +1,7 @@
 """Stored tables that are kept current as new batches arrive.
 
-* Per-phone traffic totals merged batch by batch into a snapshot table: atomic, and a batch
-  merged before is ignored.
+* Per-phone traffic totals merged batch by batch into a table split by phone: atomic, a batch
+  merged before is ignored, and only the parts with phones of the batch are written.
 * Hourly views and visitors stored per event day: a batch replaces only the days it touches,
   recomputed from every raw row received so far, which is kept partitioned by day too.
 * A word table upserted by word, the row with the greatest id winning.
@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,7 @@ TOTALS_SCHEMA = "phone string, up_packets bigint, down_packets bigint, up_bytes
 def merge_traffic_batch(spark: SparkSession, table_path: str, lines: DataFrame, batch_id: str) -> bool:
     """Add the per-phone sums of ``lines`` to the stored totals; False when already merged."""
     table = SnapshotTable(spark, table_path, TOTALS_SCHEMA)
-    if batch_id in table.merged_batches():
-        return False
-    merged = (table.current().unionByName(phone_totals(lines))
-              .groupBy("phone").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES]))
-    return table.commit(merged, batch_id)
+    return table.merge_by_key(phone_totals(lines), batch_id, **{m: F.sum(m).cast("bigint") for m in MEASURES})
 
 
 def stored_totals(spark: SparkSession, table_path: str) -> DataFrame:
@@ -83,19 +81,13 @@ def upsert_words(current: DataFrame | None, rows: DataFrame) -> DataFrame:
 
 
 def write_word_target(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
-    """Upsert ``rows`` into the snapshot table at ``target`` and return the new version."""
+    """Upsert ``rows`` into the stored table at ``target`` and return the new version."""
     table = SnapshotTable(spark, target, "word string, number int, id bigint")
-    current = table.current()
-    merged = upsert_words(current, rows)
-    table.commit(merged, f"upsert-{table_version(table) + 1}")
+    # rows may come again: the greatest id wins, so that applying them twice changes nothing
+    table.merge_by_key(upsert_words(None, rows), f"upsert-{uuid.uuid4().hex}", number=F.max_by("number", "id"), id=F.max("id"))
     return table.current()
 
 
-def table_version(table: SnapshotTable) -> int:
-    commits = table._commits()
-    return commits[-1][0] if commits else 0
-
-
 def word_tally_upsert(spark: SparkSession, root: str) -> DataFrame:
     from tallyframe.session import new_work_dir
 

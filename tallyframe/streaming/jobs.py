@@ -4,15 +4,17 @@ scheduled run catches up, and a later start on the same checkpoint resumes from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.text import hour_prefix, is_not_blank, space_tokens
-from tallyframe.functions.times import as_instant, as_wall_clock
+from tallyframe.functions.times import as_instant, as_wall_clock, micros_between
 from tallyframe.plans import traffic
 from tallyframe.plans.weblog import LOG_COLUMNS, search_sessions
+from tallyframe.session import checkpoint_root
 from tallyframe.sources.lines import scan_columns, with_offsets
+from tallyframe.sources.snapshots import SnapshotTable
 from tallyframe.streaming.sinks import batch_tag, epoch_folders, keyed_upsert, stored_rows
 
 LOG_SCHEMA = ("log_time string, user_id string, query string, rank_click string, url string, "
@@ -136,51 +138,60 @@ def start_flow_ingest(spark, source, sink, checkpoint, available_now=True) -> St
     return _start(raw, checkpoint, available_now, "append", epoch_folders(sink, outputs, with_offsets))
 
 
-USER_BUCKETS = 64
-
-
 def start_user_sessions(spark, source, store, checkpoint, available_now=True,
                         gap_minutes: int = 30) -> StreamingQuery:
     """Search sessions per user, kept current while rows arrive; late rows are never dropped.
 
-    Every batch stores its new distinct rows under ``<store>/rows/epoch=<stream and batch>/ubucket=<b>``
-    (``b`` a hash bucket of the user) and recomputes the sessions of the users it touched
-    from all their stored rows, those of earlier streams included, reading only the touched buckets,
-    so a late row can merge or extend sessions reported before. Sessions are committed to ``<store>/sessions`` per
-    epoch; a replayed epoch is skipped.
+    Every batch stores its new distinct rows by day under ``<store>/rows/epoch=<stream and batch>``, finds
+    the sessions among these alone and joins them to the stored ones of the same users. Earlier rows are
+    read for the days of the batch, to leave out copies, and for the days of sessions that grew,
+    to count their distinct queries again. Sessions are kept in ``<store>/sessions``, split by
+    user; a replayed batch changes nothing.
     """
-    from tallyframe.sources.snapshots import SnapshotTable
-
     rows_path = f"{store.rstrip('/')}/rows"
-    sessions_path = f"{store.rstrip('/')}/sessions"
-    ubucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        table = SnapshotTable(s, sessions_path, SESSION_SCHEMA)
+        table = SnapshotTable(s, f"{store.rstrip('/')}/sessions", SESSION_SCHEMA)
         tag = batch_tag(batch, epoch_id)
-        if tag in table.merged_batches():
+        if table.has_merged(tag):
             return
-        new = batch.select(*LOG_COLUMNS).distinct().withColumn("ubucket", ubucket).persist()
+        new = batch.select(*LOG_COLUMNS).distinct().withColumn("day", F.to_date("event_ts")).persist()
         try:
-            # at most USER_BUCKETS values, used to prune the stored partitions
-            buckets = [r[0] for r in new.select("ubucket").distinct().collect()]
-            if not buckets:
-                return
-            touched_buckets = F.col("ubucket").isin(buckets)
+            days = [r.day for r in new.select("day").distinct().collect()]
             stored = stored_rows(s, rows_path)
             # rows that other batches stored; EXCEPT compares NULLs as equal
             fresh = new if stored is None else new.subtract(
-                stored.where((F.col("epoch") != tag) & touched_buckets).select(*LOG_COLUMNS, "ubucket"))
-            (fresh.sortWithinPartitions("ubucket").write.mode("overwrite").partitionBy("ubucket")
-             .parquet(f"{rows_path}/epoch={tag}"))
-            users = new.select("user_id").distinct()
-            history = stored_rows(s, rows_path).where(touched_buckets).select(*LOG_COLUMNS)
-            touched = history.join(users, "user_id", "left_semi")
-            sessions = search_sessions(touched, gap_minutes)
-            kept = table.current().join(users, "user_id", "left_anti")
-            table.commit(kept.unionByName(sessions), tag)
+                stored.where((F.col("epoch") != tag) & F.col("day").isin(days)).select(*LOG_COLUMNS, "day"))
+            fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{rows_path}/epoch={tag}")
         finally:
             new.unpersist()
+        history = stored_rows(s, rows_path)
+        if history is not None:
+            found = search_sessions(history.where((F.col("epoch") == tag) & F.col("day").isin(days)).select(*LOG_COLUMNS), gap_minutes)
+            table.merge(found, tag, lambda both: join_sessions(both, history, gap_minutes))
 
     return _start(log_stream(spark, source), checkpoint, available_now, "append", apply)
+
+
+def join_sessions(both: DataFrame, history: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join sessions of a user that lie no further apart than the gap.
+
+    ``both`` holds stored and new sessions of disjoint rows, ``history`` all rows by ``day``. The window runs over
+    sessions, whose number is bounded by the time span, however many rows a user has.
+    """
+    checkpoint_root(both.sparkSession)
+    in_order = Window.partitionBy("part", "user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (micros_between(reached, "session_start") > gap_minutes * 60_000_000)
+    placed = both.withColumn("_apart", apart.cast("int")).withColumn("_session", F.sum("_apart").over(in_order))
+    joined = placed.groupBy("part", "user_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("lines").alias("lines"), F.max("queries").alias("queries"), F.count("*").alias("_pieces")).checkpoint()
+    days = F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end"))).alias("day")
+    grown = joined.where("_pieces > 1").select("user_id", "_session", "session_start", "session_end", days)
+    read = history.where(F.col("day").isin([r.day for r in grown.select("day").distinct().collect()]))
+    counted = (read.select("user_id", "day", "event_ts", "query").join(grown, ["user_id", "day"])
+               .where(F.col("event_ts").between(F.col("session_start"), F.col("session_end")))
+               .groupBy("user_id", "_session").agg(F.count_distinct("query").alias("_counted")))
+    return joined.join(counted, ["user_id", "_session"], "left").withColumn("queries", F.coalesce("_counted", "queries")).repartition("part")

@@ -23,23 +23,14 @@ def batch_tag(batch: DataFrame, epoch_id: int) -> str:
 
 def keyed_upsert(path: str, keys: Sequence[str], schema: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that replaces the stored rows whose keys occur in the
-    micro-batch and inserts the others, committing a new snapshot per epoch. An epoch that
+    micro-batch and inserts the others, writing only the parts of the table that hold such keys. An epoch that
     was committed before is read but changes nothing, which makes the sink exactly-once: Spark
     still has to compute the batch to commit its own state."""
-    columns = [part.strip().split(" ")[0] for part in schema.split(",")]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        table = SnapshotTable(batch.sparkSession, path, schema)
-        tag = batch_tag(batch, epoch_id)
-        if tag in table.merged_batches():
+        table = SnapshotTable(batch.sparkSession, path, schema, keys)
+        if not table.merge_by_key(batch, batch_tag(batch, epoch_id)):
             batch.write.format("noop").mode("overwrite").save()
-            return
-        updates = batch.select(*columns).persist()
-        try:
-            kept = table.current().join(updates.select(*keys), list(keys), "left_anti")
-            table.commit(kept.unionByName(updates), tag)
-        finally:
-            updates.unpersist()
 
     return apply
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans import stores, wordtable
+from tallyframe.sources.snapshots import SnapshotTable
 from tests.test_traffic import traffic_lines
 from tests.test_weblog import SCHEMA
 
@@ -22,6 +23,22 @@ def test_traffic_merge_is_idempotent_and_order_free(spark, scratch):
     assert got == {tuple(r) for r in phone_totals(lines).collect()}
 
 
+def test_a_merge_writes_only_the_parts_of_its_keys(spark, scratch):
+    table = SnapshotTable(spark, scratch + "/t", "k string, n long", parts=8)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, n long")
+    assert table.merge_by_key(rows(*[(f"k{i}", i) for i in range(100)], (None, 7)), "a")
+    before = set(table.current().inputFiles())
+    assert table.merge_by_key(rows(("k5", 500), ("k5 ", 1)), "b") and not table.merge_by_key(rows(("k5", 0)), "b")
+    after = set(table.current().inputFiles())
+    assert len(before & after) >= 6 and before != after
+    want = {f"k{i}": i for i in range(100)} | {None: 7, "k5": 500, "k5 ": 1}
+    assert {r.k: r.n for r in table.current().collect()} == want and table.current().count() == len(want)
+    # the number of parts is fixed once a table exists
+    assert SnapshotTable(spark, scratch + "/t", "k string, n long", parts=3).merge_by_key(rows(("k6", 1)), "c", n=F.sum("n"))
+    assert {r.k: r.n for r in table.current().collect()} == want | {"k6": 7}
+    assert table.merge_by_key(rows(), "empty") and table.current().count() == len(want)
+
+
 def test_hourly_stats_replace_only_touched_days(spark, scratch):
     day1, day2 = dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 3, 11)
     # made up for the test: log lines on two days, one line arriving late for day one
