@@ -18,9 +18,9 @@ from tallyframe.operators.aggregate import sum_by
 from tallyframe.operators.ingest import filter_width, quality_counts, store_with_quarantine
 from tallyframe.operators.ranking import top_distinct_per_group, with_global_position
 from tallyframe.operators.routing import bucket_by_prefix, write_routed
-from tallyframe.session import new_work_dir
+from tallyframe.session import checkpoint_root, new_work_dir
 from tallyframe.sources.delimited import write_delimited
-from tallyframe.sources.tables import read_table, store_table
+from tallyframe.sources.tables import read_table, store_table, whole_folder
 
 MEASURES = ["up_packets", "down_packets", "up_bytes", "down_bytes"]
 MIN_FIELDS = 11
@@ -60,6 +60,20 @@ def phone_totals(lines: DataFrame) -> DataFrame:
     return sum_by(parse_records(lines), ["phone"], MEASURES)
 
 
+def totals_and_quality(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``phone_totals`` and ``line_quality`` from one pass over ``lines``.
+
+    What is kept between the two is one row per phone and one for all illegal lines.
+    """
+    checkpoint_root(lines.sparkSession)
+    field = lambda i: F.when(F.col("legal"), F.get(F.col("_f"), i))
+    parsed = with_fields(lines).select("legal", field(1).alias("phone"), *[to_integer(field(6 + i)).alias(m) for i, m in enumerate(MEASURES)])
+    kept = sum_by(parsed, ["legal", "phone"], MEASURES, count_as="_lines").checkpoint()
+    count = lambda ok: F.coalesce(F.sum(F.when(ok, F.col("_lines"))), F.lit(0)).cast("bigint")
+    quality = kept.agg(count(F.col("legal")).alias("legal"), count(~F.col("legal")).alias("illegal"), count(F.lit(True)).alias("total"))
+    return kept.where("legal").select("phone", *MEASURES), quality
+
+
 def bucket_column(phone: str = "phone") -> Column:
     return bucket_by_prefix(phone, PREFIX_ROUTES, DEFAULT_BUCKET)
 
@@ -86,10 +100,10 @@ def traffic_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def routed_totals(lines: DataFrame) -> DataFrame:
     """Per-phone totals with their routing bucket and the input's legal/illegal counts."""
-    totals = phone_totals(lines).withColumn("bucket", bucket_column())
-    counts = line_quality(lines).select("legal", "illegal").withColumn("_one", F.lit(1))
+    totals, quality = totals_and_quality(lines)
+    counts = quality.select("legal", "illegal").withColumn("_one", F.lit(1))
     # the counts are a single row
-    return (totals.withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one")
+    return (totals.withColumn("bucket", bucket_column()).withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one")
             .select("phone", *MEASURES, "bucket", "legal", "illegal"))
 
 
@@ -158,7 +172,7 @@ def store_records(lines: DataFrame, output: str) -> DataFrame:
 
 
 def flow_record_ingest(spark: SparkSession, root: str) -> DataFrame:
-    out = new_work_dir(spark, "flow-records")
+    out = f"{new_work_dir(spark, 'flow-records')}/stored"
     store_records(flow_lines(spark, root), out)
     return spark.read.parquet(f"{out}/records")
 
@@ -268,26 +282,26 @@ def run_ranking(lines: DataFrame, output: str) -> None:
 
 def run_routed_export(lines: DataFrame, output: str) -> DataFrame:
     """Write one folder per bucket, each ordered by up packets, and return the line counts."""
-    totals = phone_totals(lines).withColumn("bucket", bucket_column())
-    write_routed(totals, output, ["phone", *MEASURES], rank_order())
-    return line_quality(lines)
+    totals, quality = totals_and_quality(lines)
+    write_routed(totals.withColumn("bucket", bucket_column()), output, ["phone", *MEASURES], rank_order())
+    return quality
 
 
 def run_report(lines: DataFrame, output: str) -> DataFrame:
-    """The whole chain: totals once (checkpointed), then the ranking and the routed export.
+    """The whole chain: one pass over the lines, then the ranking and the routed export of its totals.
 
     Outputs go to ``output/totals`` (parquet), ``output/ranking`` (ordered text),
-    ``output/routed/bucket=<n>`` (ordered text) and ``output/counts``. Existing
-    folders are refused, so a rerun after a stop needs a new ``output``.
+    ``output/routed/bucket=<n>`` (ordered text) and ``output/counts``. ``output`` appears when all are
+    complete, so a stopped run is simply repeated; one that exists is refused.
     """
-    counts = line_quality(lines)
-    ranked = with_global_position(phone_totals(lines), rank_order()).withColumn("bucket", bucket_column())
-    out = output.rstrip("/")
-    ranked.select("phone", *MEASURES).write.parquet(f"{out}/totals")
-    write_delimited(ranked, f"{out}/ranking", ["phone", *MEASURES])
-    write_routed(ranked, f"{out}/routed", ["phone", *MEASURES], rank_order())
-    counts.write.json(f"{out}/counts")
-    return counts
+    totals, quality = totals_and_quality(lines)
+    ranked = with_global_position(totals, rank_order()).withColumn("bucket", bucket_column())
+    with whole_folder(lines.sparkSession, output) as out:
+        ranked.select("phone", *MEASURES).write.parquet(f"{out}/totals")
+        write_delimited(ranked, f"{out}/ranking", ["phone", *MEASURES])
+        write_routed(ranked, f"{out}/routed", ["phone", *MEASURES], rank_order())
+        quality.write.json(f"{out}/counts")
+    return quality
 
 
 # --- SQL statements of the same results, used as checks ------------------------------------
@@ -396,8 +410,6 @@ def usage_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    from tallyframe.session import checkpoint_root
-
     checkpoint_root(lines.sparkSession)
     totals = phone_totals(lines)
     # one row per phone, reused by every pass of the scaler and of k-means

@@ -65,6 +65,33 @@ def test_report_outputs_are_whole_and_never_replace_others(spark, scratch):
     assert spark.read.parquet(os.path.join(out, "totals")).count() == 5
 
 
+def test_a_stopped_report_can_be_repeated(spark, scratch, monkeypatch):
+    out = os.path.join(scratch, "report")
+    with monkeypatch.context() as patch:
+        patch.setattr(traffic, "write_routed", lambda *a, **k: 1 / 0)  # stops after the first outputs
+        with pytest.raises(ZeroDivisionError):
+            traffic.run_report(traffic_lines(spark), out)
+    assert os.listdir(scratch) == []
+    assert tuple(traffic.run_report(traffic_lines(spark), out).first()) == (6, 1, 7)
+    assert sorted(n for n in os.listdir(out) if n[0] != ".") == ["counts", "ranking", "routed", "totals"]
+
+
+def test_totals_and_quality_come_from_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lines = traffic_lines(spark)
+    totals, quality = traffic.totals_and_quality(lines.mapInArrow(counted, lines.schema))
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, traffic.phone_totals(lines).collect()))
+    assert tuple(quality.first()) == tuple(traffic.line_quality(lines).first()) and seen.value == 7
+    totals, quality = traffic.totals_and_quality(lines.limit(0))
+    assert totals.count() == 0 and tuple(quality.first()) == (0, 0, 0)
+
+
 def test_quarantine_reasons(spark):
     lines = lines_df(spark, ["", "a\tb", "\t".join(["x"] * 6 + ["1", "2", "3a", "4", "5"]), _line(*ROWS[0])])
     got = {r.reason: r.lines for r in traffic.quarantine_report(lines).collect()}
