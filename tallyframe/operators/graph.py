@@ -9,10 +9,15 @@ the shared checkpoint folder, which cuts the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import checkpoint_root, one_row
+from tallyframe.session import checkpoint_root, new_work_dir, one_row
 
 
 def distinct_edges(edges: DataFrame, drop_self: bool = False) -> DataFrame:
@@ -64,8 +69,6 @@ class _Rounds:
     from round to round."""
 
     def __init__(self, spark, purpose: str):
-        from tallyframe.session import new_work_dir
-
         self.spark = spark
         self.folder = new_work_dir(spark, purpose)
         self.n = 0
@@ -109,50 +112,84 @@ def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.select("handle", F.col("label").alias("component"))
 
 
+#: Edges of one handle beyond this number are spread over several pieces of the stored edge table.
+PIECE = 1_000_000
+
+
+@contextmanager
+def _dealt_edges(edges: DataFrame, purpose: str, piece: int) -> Iterator[DataFrame]:
+    """``src, piece, dst, degree`` of distinct edges as a table in buckets of (src, piece).
+
+    Joins on these two columns read the edges where they are; only the other side is exchanged. The
+    edges of a very popular handle are spread over pieces. The table's name is dropped at the end, its
+    files stay with the other files of the run.
+    """
+    spark = edges.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    dealt = edges.join(degree, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), _pieces("degree", piece)).cast("int").alias("piece"), "dst", "degree")
+    name = f"{purpose}_{uuid.uuid4().hex}"
+    (dealt.repartition(n, "src", "piece").write.bucketBy(n, "src", "piece").format("parquet")
+     .option("path", f"{new_work_dir(spark, purpose)}/edges").saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _pieces(degree: str, piece: int) -> Column:
+    return F.ceil(F.col(degree) / piece).cast("int")
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
-             max_rounds: int = 500, check_every: int = 4) -> DataFrame:
+             max_rounds: int = 500, check_every: int = 4, piece: int = PIECE) -> DataFrame:
     """``handle, score``: the stationary ranking of the directed graph of distinct non-self
     edges, with the mass of handles without out-edges spread evenly over all handles.
 
     Each round is one aggregation: every handle sends ``score / out_degree`` along its
     edges, and a handle without out-edges sends its whole score to a NULL key, whose total is
-    the mass to spread. The remaining L1 error after a round is at most
-    ``damping / (1 - damping)`` times that round's L1 change, and every score is at least
-    ``(1 - damping) / N``; iteration stops once this bounds each score's relative error by
-    ``rel_tol`` (checked every ``check_every`` rounds).
+    the mass to spread. Scores are exchanged, edges are not: they are stored by their source once.
+
+    If no score changes by more than a share ``r`` in a round, none is further than ``r * depth``
+    from its final value, where ``depth`` bounds the mean length of the paths that a score comes from and
+    grows with the logarithm of the number of handles. Iteration stops once this is
+    below ``rel_tol`` (checked every ``check_every`` rounds).
     """
     checkpoint_root(edges.sparkSession)
-    e = distinct_edges(edges, drop_self=True)
     rounds = _Rounds(edges.sparkSession, "pagerank")
-    nodes = rounds.keep(e.select(F.col("src").alias("handle")).union(e.select(F.col("dst").alias("handle"))).distinct())
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    links = rounds.keep(e.join(out_deg, "src"))
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("handle", F.lit(0.0).alias("score"))
-    tol = rel_tol * (1 - damping) ** 2 / (damping * n)
-    ranks = rounds.keep(nodes.select("handle", F.lit(1.0 / n).alias("score")))
-    for round_no in range(1, max_rounds + 1):
-        sent = (ranks.join(links, ranks["handle"] == links["src"], "left")
-                .select(F.col("dst").alias("handle"),
-                        F.when(F.col("dst").isNull(), F.col("score"))
-                        .otherwise(F.col("score") / F.col("_deg")).alias("_share"))
-                .groupBy("handle").agg(F.sum("_share").alias("_in")))
-        # the NULL key holds the mass of handles without out-edges: one row
-        spread = sent.where(F.col("handle").isNull()).select(F.col("_in").alias("_d"), F.lit(1).alias("_one"))
-        base = (F.lit((1 - damping) / n)
-                + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0))
-                                    + F.coalesce(F.col("_d"), F.lit(0.0)) / F.lit(n)))
-        new = (nodes.join(sent.where(F.col("handle").isNotNull()), "handle", "left")
-               .withColumn("_one", F.lit(1)).join(F.broadcast(spread), "_one", "left")
-               .select("handle", base.alias("score")))
-        new = rounds.keep(new)
-        if round_no % check_every == 0:
-            delta = (new.join(ranks.withColumnRenamed("score", "_old"), "handle")
-                     .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])
-            if delta is not None and delta < tol:
-                return new
-        ranks = new
+    e = rounds.keep(distinct_edges(edges, drop_self=True))
+    with _dealt_edges(e, "pagerank", piece) as links:
+        # every handle with its number of out-edges, 0 for none
+        ends = e.groupBy(F.col("src").alias("handle")).agg(F.count(F.lit(1)).alias("degree"))
+        nodes = ends.union(e.select(F.col("dst").alias("handle"), F.lit(0).cast("long")).distinct())
+        nodes = rounds.keep(nodes.groupBy("handle").agg(F.max("degree").alias("degree")))
+        n = nodes.count()
+        if n == 0:
+            return nodes.select("handle", F.lit(0.0).alias("score"))
+        longest = math.log(n) / -math.log(damping)
+        depth = 1 + longest + damping / (1 - damping) * (longest + 1 / (1 - damping))
+        ranks = nodes.withColumn("score", F.lit(1.0 / n))
+        for round_no in range(1, max_rounds + 1):
+            senders = ranks.where("degree > 0").select(
+                F.col("handle").alias("src"), "score", F.explode(F.sequence(F.lit(0), _pieces("degree", piece) - 1)).alias("piece"))
+            shares = links.join(senders, ["src", "piece"]).select(F.col("dst").alias("handle"), (F.col("score") / links["degree"]).alias("_share"))
+            idle = ranks.where("degree = 0").select(F.lit(None).cast("string").alias("handle"), "score")
+            sent = shares.union(idle).groupBy("handle").agg(F.sum("_share").alias("_in"))
+            # the NULL key holds the mass of handles without out-edges: one row
+            spread = sent.where(F.col("handle").isNull()).select(F.col("_in").alias("_d"), F.lit(1).alias("_one"))
+            base = (F.lit((1 - damping) / n)
+                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0))
+                                        + F.coalesce(F.col("_d"), F.lit(0.0)) / F.lit(n)))
+            new = (ranks.withColumnRenamed("score", "_old").join(sent.where(F.col("handle").isNotNull()), "handle", "left")
+                   .withColumn("_one", F.lit(1)).join(F.broadcast(spread), "_one", "left")
+                   .select("handle", "degree", base.alias("score"), "_old"))
+            new = rounds.keep(new)
+            if round_no % check_every == 0:
+                worst = new.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
+                if worst * depth < rel_tol:
+                    return new.select("handle", "score")
+            ranks = new.drop("_old")
     raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
 
 

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from tallyframe.operators.graph import components, degrees, hop_distances, pagerank, reciprocal_pairs, suggest_links
+from tallyframe.operators.graph import _dealt_edges, components, degrees, hop_distances, pagerank, reciprocal_pairs, suggest_links
 
 # made up for the test: follow edges between invented handles
 EDGES = [("ann", "bob"), ("ann", "bob"), ("ann", "cat"), ("bob", "dan"), ("cat", "dan"), ("bob", "cat"),
@@ -76,9 +76,10 @@ def test_hops_from_an_unknown_handle(spark, edges):
     assert [tuple(r) for r in hop_distances(edges, "nobody").collect()] == [("nobody", 0)]
 
 
-def test_pagerank_fixed_point(spark):
+@pytest.mark.parametrize("piece", [2, 1000])
+def test_pagerank_fixed_point(spark, piece):
     e = [(a, b) for a, b in _random_edges(3) if a != b]
-    got = {r.handle: r.score for r in pagerank(spark.createDataFrame(e, "src string, dst string")).collect()}
+    got = {r.handle: r.score for r in pagerank(spark.createDataFrame(e, "src string, dst string"), piece=piece).collect()}
     nodes = sorted({x for pair in e for x in pair})
     n = len(nodes)
     es = set(e)
@@ -91,4 +92,23 @@ def test_pagerank_fixed_point(spark):
             new[b] += 0.85 * pr[a] / od[a]
         pr = new
     assert abs(sum(got.values()) - 1) < 1e-9
-    assert max(abs(got[v] - pr[v]) / pr[v] for v in nodes) < 1e-4
+    assert max(abs(got[v] - pr[v]) / pr[v] for v in nodes) < 1e-5
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("pagerank")]
+
+
+def test_stored_edges_are_joined_without_an_exchange(spark, edges):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with _dealt_edges(edges.distinct(), "edges", piece=1) as links:
+            scores = links.groupBy("src", "piece").count().select("src", "piece").distinct().repartition(3)
+            plan = links.join(scores, ["src", "piece"])._jdf.queryExecution().executedPlan().toString()
+            assert links.where("src = 'ann'").count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    side = plan[plan.index("SortMergeJoin"):].split("+- Sort")[0]
+    assert "FileScan" in side and "Exchange" not in side
+
+
+def test_pagerank_of_no_edges(spark, edges):
+    assert pagerank(edges.limit(0)).count() == 0
