@@ -101,6 +101,19 @@ def with_global_position(df: DataFrame, order_by: Sequence[Column], position: st
     return out.drop("_pid", "_mid", "_before").sortWithinPartitions(position)
 
 
+def running_total(df: DataFrame, keys: Sequence[str], block: str, order: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``: per ``keys``, the sum of ``value`` over all rows up to and including this one and its ties.
+
+    ``block`` is a column that rises with ``order`` and splits the rows of a key into pieces. Only a
+    piece has to fit into one task; of the others it needs no more than a total each.
+    """
+    pieces = df.groupBy(*keys, block).agg(F.sum(value).alias("_whole"))
+    before = (F.sum("_whole").over(Window.partitionBy(*keys).orderBy(block)) - F.col("_whole")).alias("_before")
+    own = F.sum(value).over(Window.partitionBy(*keys, block).orderBy(order))
+    joined = df.withColumn("_own", own).join(pieces.select(*keys, block, before), [*keys, block])
+    return joined.select(*df.columns, (F.col("_before") + F.col("_own")).alias(name))
+
+
 def _local_positions(keys: Sequence[str]):
     """Per-partition numbering of rows within runs of equal keys, continued across batches."""
 

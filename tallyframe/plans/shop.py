@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import anti_join, cogroup, lookup_join, shuffle_join, union_tagged
 from tallyframe.operators.pairs import frequent_pairs
-from tallyframe.operators.ranking import first_per_key, positions_within_groups, top_distinct_values, top_n_per_group
-from tallyframe.session import new_work_dir
+from tallyframe.operators.ranking import first_per_key, positions_within_groups, running_total, top_distinct_values, top_n_per_group
+from tallyframe.session import checkpoint_root, new_work_dir
 from tallyframe.sources.tables import read_table, store_table
 
 PRODUCT_COLUMNS = ["name", "category_id", "price"]
@@ -150,6 +150,37 @@ def category_order_amounts(spark: SparkSession, root: str) -> DataFrame:
     return category_amounts(shop_orders(spark, root), products(spark, root))
 
 
+#: White space of all scripts, at either end of a text.
+ENDS = (r"^{0}+|{0}+\z").format(r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
+def revenue_classes(orders: DataFrame, prods: DataFrame) -> DataFrame:
+    """``product_id, name, revenue, above_share, revenue_class`` for every product, sold or not.
+
+    Class A brings the first 80% of revenue, B the next 15% and C the rest. ``above_share`` is the share of
+    products that bring more than this one, NULL if nothing brings any. Order lines are summed per
+    product before they meet its price; shares are added up over distinct revenues, in sorted pieces.
+    """
+    checkpoint_root(orders.sparkSession)
+    trimmed = F.regexp_replace("product_id", ENDS, "")
+    units = orders.withColumn("product_id", trimmed).groupBy("product_id").agg(F.sum("amount").alias("units"))
+    revenue = F.coalesce(F.col("units") * F.col("price"), F.lit(0)).cast("bigint").alias("revenue")
+    sold = product_dimension(prods.withColumn("product_id", trimmed)).join(units, "product_id", "left").select("product_id", "name", revenue).checkpoint()
+    levels = sold.groupBy("revenue").agg(F.sum(F.greatest("revenue", F.lit(0))).alias("gained"))
+    levels = levels.orderBy(F.desc("revenue")).withColumn("piece", F.spark_partition_id()).checkpoint()
+    shares = running_total(levels, [], "piece", F.desc("revenue"), "gained", "reached")
+    everything = levels.agg(F.sum("gained").alias("everything"), F.first(F.lit(1)).alias("_one"))  # a single row
+    above = F.when(F.col("everything") > 0, (F.col("reached") - F.col("gained")) / F.col("everything")).alias("above_share")
+    shares = shares.withColumn("_one", F.lit(1)).join(F.broadcast(everything), "_one").select("revenue", above)
+    share = F.col("above_share")
+    kind = F.when((F.col("revenue") > 0) & (share < 0.8), "A").when((F.col("revenue") > 0) & (share < 0.95), "B").otherwise("C")
+    return sold.join(shares, "revenue").select("product_id", "name", "revenue", "above_share", kind.alias("revenue_class"))
+
+
+def product_revenue_classes(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_classes(shop_orders(spark, root), products(spark, root))
+
+
 def order_day(c: str = "order_date") -> Column:
     """``yyyyMMdd`` or ``yyyy-MM-dd`` as a date; NULL when it is neither a valid date."""
     col = F.col(c)
@@ -290,6 +321,17 @@ SELECT p.category_id, count(*)::BIGINT AS lines, sum(o.amount)::BIGINT AS units,
        coalesce(sum(o.amount::BIGINT * p.price), 0)::BIGINT AS revenue
 FROM shop_orders o JOIN p ON o.product_id = p.product_id WHERE o.amount IS NOT NULL GROUP BY 1"""
 
+PRODUCT_REVENUE_CLASSES_SQL = f"""
+WITH p AS (SELECT regexp_replace(product_id, '{ENDS}', '', 'g') AS id, * FROM products),
+u AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY name NULLS LAST, category_id NULLS LAST, price NULLS LAST) AS rn FROM p),
+o AS (SELECT regexp_replace(product_id, '{ENDS}', '', 'g') AS id, sum(amount) AS units FROM shop_orders GROUP BY 1),
+s AS (SELECT u.id AS product_id, name, coalesce(units * price, 0)::BIGINT AS revenue FROM u LEFT JOIN o ON u.id = o.id WHERE rn = 1),
+a AS (SELECT *, (SELECT sum(revenue) FROM s WHERE revenue > 0) AS everything,
+             coalesce(sum(greatest(revenue, 0)) OVER (ORDER BY revenue DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), 0) AS above FROM s)
+SELECT product_id, name, revenue, above::DOUBLE / everything AS above_share,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN above::DOUBLE / everything < 0.8 THEN 'A'
+            WHEN above::DOUBLE / everything < 0.95 THEN 'B' ELSE 'C' END AS revenue_class FROM a"""
+
 DAILY_ORDER_COUNTS_SQL = """
 WITH d AS (SELECT *, coalesce(
     CASE WHEN regexp_matches(order_date, '^[0-9]{8}$') THEN try_strptime(order_date, '%Y%m%d')::DATE END,
@@ -345,7 +387,7 @@ def export_basket(basket: DataFrame, output: str, mode: str = "errorifexists") -
 
 
 def delimited_text_export(spark: SparkSession, root: str) -> DataFrame:
-    from tallyframe.session import new_work_dir
+    from tallyframe.session import checkpoint_root, new_work_dir
 
     return export_basket(basket_lines(spark, root), new_work_dir(spark, "basket-text") + "/items")
 

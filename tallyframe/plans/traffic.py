@@ -16,7 +16,7 @@ from tallyframe.functions.fields import is_integer_text, strip_bom, to_integer,
 from tallyframe.functions.times import FIRST_MILLIS, LAST_MILLIS, utc_from_millis, utc_hour_from_millis
 from tallyframe.operators.aggregate import sum_by
 from tallyframe.operators.ingest import filter_width, quality_counts, store_with_quarantine
-from tallyframe.operators.ranking import top_distinct_per_group, with_global_position
+from tallyframe.operators.ranking import running_total, top_distinct_per_group, with_global_position
 from tallyframe.operators.routing import bucket_by_prefix, write_routed
 from tallyframe.session import checkpoint_root, new_work_dir
 from tallyframe.sources.delimited import write_delimited
@@ -253,6 +253,26 @@ def traffic_daily_top_hosts(spark: SparkSession, root: str) -> DataFrame:
     return daily_top_hosts(flow_lines(spark, root))
 
 
+def allowance_reached(lines: DataFrame, allowance: int = 100_000) -> DataFrame:
+    """``phone, month, reached_at, used_bytes``: when each phone had used its monthly ``allowance`` of bytes.
+
+    Lines of the same time count together. Use is added up hour by hour, so a phone
+    with a large share of all lines is spread over many tasks.
+    """
+    time = utc_from_millis("_ms")
+    used = timed_records(lines).select(
+        "phone", F.trunc(time, "month").alias("month"), F.floor(F.col("_ms") / 3_600_000).alias("hour"), time.alias("reached_at"),
+        (F.col("up_bytes") + F.col("down_bytes")).alias("bytes"))
+    used = sum_by(used, ["phone", "month", "hour", "reached_at"], ["bytes"])
+    total = running_total(used, ["phone", "month"], "hour", F.col("reached_at"), "bytes", "used_bytes")
+    first = F.min(F.struct("reached_at", "used_bytes")).alias("first")
+    return total.where(F.col("used_bytes") >= allowance).groupBy("phone", "month").agg(first).select("phone", "month", "first.*")
+
+
+def phone_allowance_reached(spark: SparkSession, root: str) -> DataFrame:
+    return allowance_reached(flow_lines(spark, root))
+
+
 def upload_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per routing bucket, exact phone count and approximate p50/p90/p99 of per-phone up
     bytes; ``percentile_approx`` keeps a bounded sketch per bucket with rank error about
@@ -389,6 +409,13 @@ SELECT date_trunc('hour', make_timestamp(ms * 1000)) AS hour_start, count(*)::BI
        sum(down_bytes)::BIGINT AS down_bytes
 FROM r WHERE ms IS NOT NULL GROUP BY 1"""
 
+PHONE_ALLOWANCE_REACHED_SQL = _FLOW + """
+, used AS (SELECT phone, date_trunc('month', make_timestamp(ms * 1000))::DATE AS month, make_timestamp(ms * 1000) AS reached_at,
+                  sum(up_bytes + down_bytes) AS bytes FROM r WHERE ms IS NOT NULL GROUP BY 1, 2, 3),
+so_far AS (SELECT *, (sum(bytes) OVER (PARTITION BY phone, month ORDER BY reached_at))::BIGINT AS used_bytes FROM used)
+SELECT phone, month, min(reached_at) AS reached_at, arg_min(used_bytes, reached_at) AS used_bytes
+FROM so_far WHERE used_bytes >= 100000 GROUP BY 1, 2"""
+
 TRAFFIC_DAILY_TOP_HOSTS_SQL = _FLOW + """
 , day_hosts AS (SELECT make_timestamp(ms * 1000)::DATE AS day, f[5] AS host, sum(up_bytes)::BIGINT AS up_bytes, sum(down_bytes)::BIGINT AS down_bytes
         FROM r WHERE ms IS NOT NULL AND f[5] <> '' GROUP BY 1, 2),

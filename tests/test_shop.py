@@ -103,3 +103,15 @@ def test_delimited_round_trip(spark, scratch):
     bad = spark.createDataFrame([("o\t1", "k", 1.0)], "order_id string, product_id string, price double")
     with pytest.raises(Exception):
         shop.export_basket(bad, scratch + "/bad")
+
+
+def test_revenue_classes(spark):
+    # made up for the test: units sold and prices that put products on both sides of each border
+    prods = [("a", "A", None, 10), ("a\u00a0", "B", None, 99), ("b", None, None, 10), ("c", "C", None, 1), ("d", "D", None, 1), ("e", "E", None, None), ("f", "F", None, 5)]
+    sales = [("a ", 7), ("a", 1), (" b", 1), ("c", 5), ("d", 5), ("e", 9), ("f", -1), ("f", None), (None, 3), ("z", 8)]
+    orders = spark.createDataFrame([("1", None, p, n) for p, n in sales], "order_id string, order_date string, product_id string, amount int")
+    table = spark.createDataFrame(prods, "product_id string, name string, category_id string, price int")
+    got = {r.product_id: (r.revenue, r.above_share, r.revenue_class) for r in shop.revenue_classes(orders, table).collect()}
+    assert got == {"a": (80, 0, "A"), "b": (10, 0.8, "B"), "c": (5, 0.9, "B"), "d": (5, 0.9, "B"), "e": (0, 1, "C"), "f": (-5, 1, "C")}
+    assert {(r.above_share, r.revenue_class) for r in shop.revenue_classes(orders.limit(0), table).collect()} == {(None, "C")}
+    assert shop.revenue_classes(orders, table.limit(0)).count() == 0

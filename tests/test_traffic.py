@@ -113,3 +113,14 @@ def test_epoch_hours_do_not_depend_on_session_time_zone(spark):
 def test_totals_plan_combines_before_the_shuffle(spark):
     plan = traffic.phone_totals(traffic_lines(spark))._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan and "PythonUDF" not in plan
+
+
+def test_allowance_is_reached_at_the_first_time_that_fills_it(spark):
+    hour = 3_600_000
+    # made up for the test: times in hours since 1970, phones and upload bytes; 744 hours make January
+    uses = [(0, "a", 40), (1, "a", 30), (1, "a", 30), (2, "a", 500), (743, "b", 99), (744, "b", 99), (745, "b", 1),
+            (5, "c", 150), (6, "c", -100), (7, "c", 60), ("x", "d", 999), (3, "e", 99)]
+    line = lambda t, phone, n: "\t".join([str(t * hour if t != "x" else t), phone, "", "", "", "", "0", "0", str(n), "0", "200"])
+    got = traffic.allowance_reached(lines_df(spark, [line(*u) for u in reversed(uses)]), 100).collect()
+    assert sorted((r.phone, str(r.month), str(r.reached_at), r.used_bytes) for r in got) == [
+        ("a", "1970-01-01", "1970-01-01 01:00:00", 100), ("b", "1970-02-01", "1970-02-01 01:00:00", 100), ("c", "1970-01-01", "1970-01-01 05:00:00", 150)]
