@@ -1,4 +1,4 @@
-"""What search terms lead to: the addresses that users open, and the terms that win users."""
+"""What search terms lead to: the addresses that users open, the terms that win users, and suggestions while typing."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import fold_spaces
-from tallyframe.operators.ranking import top_distinct_per_group
+from tallyframe.operators.ranking import top_distinct_per_group, top_n_per_group
 from tallyframe.plans.weblog import search_log
+from tallyframe.session import new_work_dir
+from tallyframe.sources.tables import store_table
 
 #: A character that is not white space in any script, no-break spaces and separators included.
 VISIBLE = r"(?U)[^\s\x1C-\x1F]"
@@ -58,3 +60,22 @@ def trending_terms(log: DataFrame, k: int = 10) -> DataFrame:
 
 def trending_search_terms(spark: SparkSession, root: str) -> DataFrame:
     return trending_terms(search_log(spark, root))
+
+
+def suggestions(log: DataFrame, k: int = 10, least_users: int = 2) -> DataFrame:
+    """``prefix, position, term, users``: for every beginning of a folded search term, the ``k`` terms most users searched.
+
+    Terms with fewer than ``least_users`` users are left out, to keep private searches private. The first ``k`` of a
+    beginning are also picked inside each task, before rows are exchanged, so short beginnings fill no task.
+    """
+    exact = log.where("query is not null").select("query", "user_id").distinct()
+    folded = exact.select(fold_spaces("query").alias("term"), "user_id").where("term <> ''").distinct()
+    terms = folded.groupBy("term").agg(F.count("user_id").alias("users")).where(F.col("users") >= least_users)
+    begun = terms.select("term", "users", F.explode(F.sequence(F.lit(1), F.length("term"))).alias("n"))
+    begun = begun.select(F.substring("term", F.lit(1), F.col("n")).alias("prefix"), "term", "users")
+    return top_n_per_group(begun, ["prefix"], [F.desc("users"), F.col("term")], k).select("prefix", "position", "term", "users")
+
+
+def search_autocomplete(spark: SparkSession, root: str) -> DataFrame:
+    """The suggestions as a table, to look up what a user has typed so far."""
+    return store_table(suggestions(search_log(spark, root)), f"{new_work_dir(spark, 'suggestions')}/prefixes")

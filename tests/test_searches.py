@@ -87,3 +87,21 @@ def test_both_on_a_whole_log(spark, data_dir):
     rows = log.collect()
     assert {(r.term, r.url): r.clicks for r in searches.clicked_addresses(log).collect()} == {k: v[0] for k, v in clicked(rows).items()}
     assert {(r.day, r.term): r.gain for r in searches.trending_terms(log).collect()} == {k: v[3] for k, v in trending(rows).items()}
+
+
+def test_suggestions_equal_a_direct_search(spark):
+    # made up for the test: few letters, so that beginnings are shared and counts tie
+    rnd = random.Random(3)
+    queries = ["".join(rnd.choice("ab \U0001F600") for _ in range(rnd.randrange(0, 6))) for _ in range(60)] + ["\uff21B", "A  b", None, " ", "once"]
+    rows = [(f"u{rnd.randrange(9)}", q, "1 1", None, NOON) for q in queries[:-1] for _ in range(4)] + [("u1", "once", "1 1", None, NOON)] * 3
+    users = defaultdict(set)
+    for user, query, *_ in rows:
+        if fold(query):
+            users[fold(query.replace("\uff21", "A"))].add(user)
+    want = set()
+    for prefix in {t[:n] for t, u in users.items() if len(u) > 1 for n in range(1, len(t) + 1)}:
+        found = sorted((t for t, u in users.items() if len(u) > 1 and t.startswith(prefix)), key=lambda t: (-len(users[t]), t))
+        want |= {(prefix, i, t, len(users[t])) for i, t in enumerate(found[:3], 1)}
+    got = searches.suggestions(spark.createDataFrame(rows, SCHEMA), k=3)
+    assert "WindowGroupLimit" in got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == want and any(i == 3 for _, i, _, _ in want)
