@@ -148,8 +148,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
     edges, with the mass of handles without out-edges spread evenly over all handles.
 
     Each round is one aggregation: every handle sends ``score / out_degree`` along its
-    edges, and a handle without out-edges sends its whole score to a NULL key, whose total is
-    the mass to spread. Scores are exchanged, edges are not: they are stored by their source once.
+    edges; the scores of handles without any are summed and spread. Scores are exchanged, edges are
+    not: they are stored by their source once.
 
     If no score changes by more than a share ``r`` in a round, none is further than ``r * depth``
     from its final value, where ``depth`` bounds the mean length of the paths that a score comes from and
@@ -174,14 +174,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
             senders = ranks.where("degree > 0").select(
                 F.col("handle").alias("src"), "score", F.explode(F.sequence(F.lit(0), _pieces("degree", piece) - 1)).alias("piece"))
             shares = links.join(senders, ["src", "piece"]).select(F.col("dst").alias("handle"), (F.col("score") / links["degree"]).alias("_share"))
-            idle = ranks.where("degree = 0").select(F.lit(None).cast("string").alias("handle"), "score")
-            sent = shares.union(idle).groupBy("handle").agg(F.sum("_share").alias("_in"))
-            # the NULL key holds the mass of handles without out-edges: one row
-            spread = sent.where(F.col("handle").isNull()).select(F.col("_in").alias("_d"), F.lit(1).alias("_one"))
+            sent = shares.groupBy("handle").agg(F.sum("_share").alias("_in"))
+            # the mass of handles without out-edges: one row
+            spread = ranks.where("degree = 0").agg(F.sum("score").alias("_d"), F.max(F.lit(1)).alias("_one"))
             base = (F.lit((1 - damping) / n)
                     + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0))
                                         + F.coalesce(F.col("_d"), F.lit(0.0)) / F.lit(n)))
-            new = (ranks.withColumnRenamed("score", "_old").join(sent.where(F.col("handle").isNotNull()), "handle", "left")
+            new = (ranks.withColumnRenamed("score", "_old").join(sent, "handle", "left")
                    .withColumn("_one", F.lit(1)).join(F.broadcast(spread), "_one", "left")
                    .select("handle", "degree", base.alias("score"), "_old"))
             new = rounds.keep(new)
