@@ -94,8 +94,8 @@ def _dealer(parts: int, common: np.ndarray):
             word = np.concatenate([word, word[ends - 1]])
             pair = _mixed(word, before)
             part = (np.where(spread, pair, word * MIX) >> np.uint64(32)) % np.uint64(parts)
-            # equal pairs of a text become neighbours, then one entry
-            order = np.lexsort((text, pair, part))
+            # equal pairs of a text become neighbours, then one entry; equal words do, too, which makes them small when compressed
+            order = np.lexsort((text, pair, word, part))
             word, before, text, pair, part = (x[order] for x in (word, before, text, pair, part))
             new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])])[:len(pair)])
             times = np.diff(np.append(new, len(pair))).astype(np.int32)
@@ -194,16 +194,18 @@ def score(docs: DataFrame, wanted: Column, text: str = "text", key: str = "doc_i
                         (loss["target"] - loss["background"]).alias("score"))
 
 
-def document_scores(spark: SparkSession, tables: str, target_rows: int = 20_000) -> DataFrame:
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Scores of all documents against those labelled as good and not toxic.
 
-    The target model learns from about ``target_rows`` labelled documents, picked by hash; that
-    bounds the list of their ids, which every task gets. The background model counts all documents.
+    The target model learns from every such document and the background model from all. Labels are joined
+    to the documents' places in their files, so no text is exchanged for it; every task gets one bit a document.
     """
     labels = read(spark, tables, "labels").where("doc_id is not null").groupBy("doc_id").agg(
         ((F.min("quality") == 1) & (F.max("toxic") == 0)).alias("good"))
-    good = labels.where("good")
-    share = min(1.0, target_rows / max(1, good.count()))
-    good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    docs = read(spark, tables, "documents").select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
-    return score(docs, F.col("good"))
+    docs = read(spark, tables, "documents").select(
+        "doc_id", "text", F.col("_metadata.file_path").alias("file"), (F.col("_metadata.row_index") + 1).alias("row"))
+    docs = docs.withColumn("cell", F.bitmap_bucket_number("row")).withColumn("bit", F.bitmap_bit_position("row"))
+    good = docs.join(labels.where("good"), "doc_id", "left_semi").groupBy("file", "cell").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 + 1 as int), 1)")), 16, 10).cast("int")
+    marked = docs.join(F.broadcast(good), ["file", "cell"], "left")
+    return score(marked.select("doc_id", "text", (F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).alias("good")), F.col("good"))

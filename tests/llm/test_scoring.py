@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.llm.columns import read
-from tallyframe.llm.scoring import score
+from tallyframe.llm.scoring import document_scores, score
 
 
 def direct(rows, trust):
@@ -69,3 +69,14 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     assert len(bad) >= 10
     right = sum((g < b) + (g == b) / 2 for g in good for b in bad) / (len(good) * len(bad))
     assert right > 0.8, right
+
+
+def test_the_target_model_learns_from_every_good_document(spark, scratch):
+    # made-up texts with one word of their own each
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("some text w"), "id").alias("text"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 12 == 0).cast("int").alias("toxic"))
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    got, want = (df.agg(F.sum("target_loss"), F.sum("background_loss")).first()
+                 for df in (document_scores(spark, scratch), score(docs, F.col("doc_id") % 12 != 0)))
+    assert tuple(got) == pytest.approx(tuple(want), rel=1e-9)
