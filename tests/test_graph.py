@@ -26,6 +26,25 @@ def test_symmetric_suggestions_are_mirrored(spark, edges):
     assert ("ann", "dan", 2) in got and ("ann", "cat", 1) not in got
 
 
+@pytest.mark.parametrize("symmetric", [True])
+def test_suggestions_equal_a_direct_count_and_exchange_no_paths(spark, monkeypatch, symmetric):
+    for limit in ("BLOCK_LINKS", "PATHS"):
+        monkeypatch.setattr(f"tallyframe.operators.graph.{limit}", 300)
+    rng = random.Random(4)
+    rows = [(f"h{int(rng.paretovariate(0.6)) % 70}", f"h{rng.randrange(90)}") for _ in range(400)]
+    follows = collections.defaultdict(set)
+    for a, b in rows + [(b, a) for a, b in rows if symmetric]:
+        if a != b or not symmetric:
+            follows[a].add(b)
+    want = collections.Counter((a, c) for a in list(follows) for b in follows[a] for c in follows.get(b, ()) if c != a and c not in follows[a])
+    found = suggest_links(spark.createDataFrame(rows, "src string, dst string"), symmetric)
+    got = [tuple(r) for r in found.collect()]
+    assert {(a, b): n for a, b, n in got} == want and len(got) == len(want)
+    # paths arise above the last exchange
+    steps = found._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "Generate explode" in steps or "MapInArrow" in steps
+
+
 def test_degrees_and_reciprocal(spark, edges):
     d = {r.handle: (r.in_degree, r.out_degree) for r in degrees(edges).collect()}
     assert d["bob"] == (2, 2) and d["zed"] == (0, 1)
