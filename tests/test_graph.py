@@ -26,9 +26,9 @@ def test_symmetric_suggestions_are_mirrored(spark, edges):
     assert ("ann", "dan", 2) in got and ("ann", "cat", 1) not in got
 
 
-@pytest.mark.parametrize("symmetric", [True])
+@pytest.mark.parametrize("symmetric", [False, True])
 def test_suggestions_equal_a_direct_count_and_exchange_no_paths(spark, monkeypatch, symmetric):
-    for limit in ("BLOCK_LINKS", "PATHS"):
+    for limit in ("BLOCK_PATHS", "BLOCK_LINKS", "PATHS"):
         monkeypatch.setattr(f"tallyframe.operators.graph.{limit}", 300)
     rng = random.Random(4)
     rows = [(f"h{int(rng.paretovariate(0.6)) % 70}", f"h{rng.randrange(90)}") for _ in range(400)]
