@@ -251,14 +251,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
     checkpoint_root(edges.sparkSession)
     rounds = _Rounds(edges.sparkSession, "pagerank")
     e = rounds.keep(distinct_edges(edges, drop_self=True))
-    with _dealt_edges(e, "pagerank", piece) as links:
-        # every handle with its number of out-edges, 0 for none
-        ends = e.groupBy(F.col("src").alias("handle")).agg(F.count(F.lit(1)).alias("degree"))
-        nodes = ends.union(e.select(F.col("dst").alias("handle"), F.lit(0).cast("long")).distinct())
-        nodes = rounds.keep(nodes.groupBy("handle").agg(F.max("degree").alias("degree")))
-        n = nodes.count()
-        if n == 0:
-            return nodes.select("handle", F.lit(0.0).alias("score"))
+    # every handle with its number of out-edges, 0 for none; the rounds exchange short ids instead of handles
+    ends = e.groupBy(F.col("src").alias("name")).agg(F.count(F.lit(1)).alias("degree"))
+    names = ends.union(e.select(F.col("dst").alias("name"), F.lit(0).cast("long")).distinct())
+    names = rounds.keep(names.groupBy("name").agg(F.max("degree").alias("degree")).withColumn("handle", F.monotonically_increasing_id()))
+    n = names.count()
+    if n == 0:
+        return names.select(F.col("name").alias("handle"), F.lit(0.0).alias("score"))
+    of = lambda c: names.select(F.col("name").alias(c), F.col("handle").alias(f"{c}_id"))
+    numbered = e.join(of("src"), "src").join(of("dst"), "dst").select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    nodes = names.select("handle", "degree")
+    with _dealt_edges(numbered, "pagerank", piece) as links:
         longest = math.log(n) / -math.log(damping)
         depth = 1 + longest + damping / (1 - damping) * (longest + 1 / (1 - damping))
         ranks = nodes.withColumn("score", F.lit(1.0 / n))
@@ -279,7 +282,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
             if round_no % check_every == 0:
                 worst = new.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
                 if worst * depth < rel_tol:
-                    return new.select("handle", "score")
+                    return new.join(names, "handle").select(F.col("name").alias("handle"), "score")
             ranks = new.drop("_old")
     raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
 
