@@ -7,7 +7,10 @@ are verified on the whole lines. A line goes if an earlier one is equal or simil
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.columns import beside, computed, field, numbered, read, words
@@ -16,6 +19,9 @@ from tallyframe.llm.staging import Scratch, stored
 #: Numbers of the table of word counts, and of the list that tells which lines are needed again.
 CELLS, WANTED = 1 << 16, 1 << 18
 
+#: The lines are compared in so many passes, each over its share of the words, so that less is on disk at once.
+PASSES = 2
+
 
 def line_words(line: Column) -> Column:
     """The words of a line; most lines have only spaces between them, which is faster to split."""
@@ -60,16 +66,27 @@ def _place(rows: DataFrame, text: Column) -> Column:
     return F.shiftleft(F.shiftleft(part, row_bits).bitwiseOR(row), line_bits).bitwiseOR(F.col("no").cast("long"))
 
 
-def _feasible(percent: int) -> Column:
+def _parities(tokens: str) -> list[Column]:
+    """128 bits: for each cell of hashed words, whether a line has an odd number of them.
+
+    ``odd`` holds the cells with odd numbers and ``bits`` their sum with the even ones.
+    """
+    fold = "aggregate({}, 0L, (bits, t) -> bits ^ shiftleft({}, cast(t & 63 as int)))"
+    return [F.expr(fold.format(tokens, one)).alias(name) for name, one in (("bits", "1L"), ("odd", "shiftright(t, 6) & 1L"))]
+
+
+def _feasible(percent: int, a: str, b: str) -> Column:
     """Whether a line and an earlier one that share a word may be similar.
 
     They need similar sizes and enough words behind the shared one, and few words that only one of them
-    has: those are at least as many as the bits in which their parities differ.
+    has: those are at least as many as the bits in which their parities differ. A line with a negative size
+    is only compared as the earlier one.
     """
-    n, m = F.col("n"), F.col("b_n")
+    n, m = F.col(f"{a}n"), F.abs(f"{b}n")
     need = F.ceil(percent * (n + m) / (100 + percent))
-    return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.least(n - F.col("at"), m - F.col("b_at")) >= need)
-            & (F.bit_count(F.col("bits").bitwiseXOR(F.col("b_bits"))) <= n + m - 2 * need))
+    odd, both = (F.col(f"{a}{c}").bitwiseXOR(F.col(f"{b}{c}")) for c in ("odd", "bits"))
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.least(n - F.col(f"{a}at"), m - F.col(f"{b}at")) >= need)
+            & (F.bit_count(odd) + F.bit_count(both.bitwiseXOR(odd)) <= n + m - 2 * need))
 
 
 def remove_similar_lines(docs: DataFrame, text: str = "text", percent: int = 80) -> DataFrame:
@@ -92,17 +109,29 @@ def remove_similar_lines(docs: DataFrame, text: str = "text", percent: int = 80)
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
     # half of a word's number is enough to find pairs: it can only add some
     short = F.transform(prefix, lambda t: F.shiftright(t, 32).cast("int"))
-    parities = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, cast(t & 63 as int)))")
-    sets = _tokens(lines.select("place", "line"), ranks).select("place", n.alias("n"), parities.alias("bits"), short.alias("prefix"))
-    postings = sets.join(firsts, "place", "left_semi").select("place", "n", "bits", F.posexplode("prefix").alias("at", "token"))
-    postings = scratch.stored(postings, "line-postings")
-    heads = postings.groupBy("token").agg(F.min("place").alias("head"), F.count("*").alias("listed")).where("listed > 1").drop("listed")
-    lists = scratch.stored(postings.join(heads, "token"), "line-lists")
-    scratch.clear("line-postings")
+    sets = _tokens(lines.select("place", "line"), ranks).select("place", n.alias("n"), *_parities("tokens"), short.alias("prefix"))
+    sets = scratch.stored(sets.join(firsts, "place", "left_semi"), "line-sets")
+
+    def candidates(sets: DataFrame, pairs_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The pairs (place, b_place) that ``pairs_of`` finds among the lines listed by ``token``."""
+        lists = sets.select("place", "n", "bits", "odd", F.posexplode("prefix").alias("at", "token"))
+        shares = [lists.where(F.pmod("token", F.lit(PASSES)) == k) for k in range(PASSES)]
+        found = [scratch.stored(pairs_of(share).select("place", "b_place").distinct(), "line-candidates") for share in shares]
+        return scratch.stored(reduce(DataFrame.union, found).distinct(), "line-pairs")
+
+    def with_first(lists: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("token").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        headed = lists.withColumn("head", F.first(F.struct("place", "n", "bits", "odd", "at")).over(in_order))
+        return headed.where((F.col("place") != F.col("head.place")) & _feasible(percent, "", "head.")).withColumn("b_place", F.col("head.place"))
+
+    def with_all(lists: DataFrame) -> DataFrame:
+        # both sides are the same table, so that it is exchanged once
+        both = lists.alias("a").join(lists.alias("b"), F.col("a.token") == F.col("b.token"))
+        both = both.where((F.col("b.place") < F.col("a.place")) & _feasible(percent, "a.", "b."))
+        return both.select("a.place", F.col("b.place").alias("b_place"))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Places of lines with a similar earlier line among ``pairs`` (place, b_place)."""
-        pairs = scratch.stored(pairs.distinct(), "line-pairs")
+        """Places of lines with a similar earlier line among the stored ``pairs`` (place, b_place)."""
         needed = scratch.stored(pairs.select("place").union(pairs.select("b_place")).distinct(), "line-needed")
         # at most WANTED numbers tell most other lines apart before anything is shuffled
         cell = F.pmod(F.xxhash64("place"), F.lit(WANTED)).alias("cell")
@@ -113,15 +142,12 @@ def remove_similar_lines(docs: DataFrame, text: str = "text", percent: int = 80)
         both = computed(both, common=F.size(F.array_intersect("words", "b_words")))
         return both.where(100 * F.col("common") >= percent * (F.size("words") + F.size("b_words") - F.col("common"))).select("place").distinct()
 
-    earlier = lists.select("token", *[F.col(c).alias(f"b_{c}") for c in ("place", "n", "bits", "at")])
     # most copies are found by comparing a list with its first line; only the others need the rest of it
-    own = lists.where("place = head").select("token", *[F.col(c).alias(f"b_{c}") for c in ("place", "n", "bits", "at")])
-    first = lists.where("place <> head").join(own, "token").where(_feasible(percent))
-    gone = scratch.stored(similar(first.select("place", "b_place")), "line-copies")
-    scratch.clear("line-pairs", "line-needed", "line-whole")
-    rest = lists.where("place <> head").join(gone, "place", "left_anti").join(earlier, "token")
-    rest = rest.where((F.col("b_place") < F.col("place")) & (F.col("b_place") != F.col("head")) & _feasible(percent))
-    gone = scratch.stored(gone.union(similar(rest.select("place", "b_place"))).withColumn("gone", F.lit(True)), "line-gone")
+    gone = scratch.stored(similar(candidates(sets, with_first)), "line-copies")
+    scratch.clear("line-candidates", "line-pairs", "line-needed", "line-whole")
+    marked = sets.join(gone.withColumn("gone", F.lit(True)), "place", "left")
+    marked = marked.withColumn("n", F.when(F.col("gone"), -F.col("n")).otherwise(F.col("n")))
+    gone = scratch.stored(gone.union(similar(candidates(marked, with_all))).withColumn("gone", F.lit(True)), "line-gone")
 
     verdict = firsts.join(gone, "place", "left").withColumnRenamed("place", "first")
     later = places.join(verdict, "key").where((F.col("place") != F.col("first")) | F.col("gone"))

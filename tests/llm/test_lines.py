@@ -4,6 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from tallyframe.llm.lines import remove_similar_lines
+from tallyframe.llm.staging import Scratch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,3 +65,19 @@ def test_the_earlier_line_stays_whatever_the_sizes_of_the_files(spark, monkeypat
     # the same with places that do not fit into one number
     monkeypatch.setattr("tallyframe.llm.lines._place", lambda rows, text: F.struct("doc", "no"))
     assert {r.doc_id: r.lines.removed for r in remove_similar_lines(docs).collect()} == want
+
+
+def test_unrelated_long_lines_are_told_apart_before_whole_lines_are_compared(spark, monkeypatch):
+    rng = random.Random(3)
+    lines = [" ".join(f"w{x}" for x in rng.sample(range(3000), 150)) for _ in range(80)]
+    compared, stored = [], Scratch.stored
+
+    def counted(self, df, purpose):
+        out = stored(self, df, purpose)
+        compared.append(out.count() if purpose == "line-pairs" else 0)
+        return out
+
+    monkeypatch.setattr(Scratch, "stored", counted)
+    docs = spark.createDataFrame([("\n".join([*lines, lines[0] + " new"]),)], "text string")
+    assert remove_similar_lines(docs).first().lines.removed == [80]
+    assert 1 <= sum(compared) <= 5
