@@ -25,6 +25,7 @@ from tallyframe.llm.staging import Scratch, stored
 from tallyframe.operators.graph import components
 
 CELLS = 1 << 18  # of the table of word counts that orders the n-grams
+PARITIES = 2048  # of hashed cells, kept for every set; long texts that share a passage need many to be told apart
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -83,7 +84,7 @@ def _feasible(a: str, b: str, percent: int) -> Column:
 
 def _apart(a: str, b: str) -> Column:
     """A lower bound for the n-grams in only one of two sets, from the parities of hashed cells."""
-    return reduce(lambda x, y: x + y, [F.bit_count(F.col(f"{a}bits")[i].bitwiseXOR(F.col(f"{b}bits")[i])) for i in range(4)])
+    return reduce(lambda x, y: x + y, [F.bit_count(F.col(f"{a}bits")[i].bitwiseXOR(F.col(f"{b}bits")[i])) for i in range(PARITIES // 64)])
 
 
 def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -105,7 +106,7 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
             for text_ in batch["text"]:
                 grams = _ngrams(text_, ngram, counts.value)
                 n = len(grams)
-                parity = np.packbits(np.bincount(grams & 255, minlength=256).astype(np.uint8) & 1).view(np.int64)
+                parity = np.packbits(np.bincount(grams & PARITIES - 1, minlength=PARITIES).astype(np.uint8) & 1).view(np.int64)
                 a, b = np.frombuffer(xxh3_128_digest(grams.tobytes()), np.int64)
                 prefix = grams[:n - -(-percent * n // 100) + 1] if n else grams
                 out.append((n, a, b, parity, prefix, xxh3_128_digest(prefix.tobytes())))
@@ -121,15 +122,18 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
     classes = scratch.stored(measured.where("n > 0").groupBy(*own).agg(
         F.min("at").alias("id"), F.count("*").alias("copies"), F.min("text_hash").alias("text_hash"),
         F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix_id").alias("prefix_id")), "ngram-classes")
-    groups = classes.groupBy("n", "prefix_id").agg(F.max(F.struct("copies", (-F.col("id")).alias("id"))).alias("top"))
-    groups = groups.select("n", "prefix_id", "top.copies", (-F.col("top.id")).alias("group"))
-    members = scratch.stored(classes.drop("copies").join(groups.drop("copies"), ["n", "prefix_id"]).drop("prefix_id"), "ngram-groups")
+    groups = classes.groupBy("n", "prefix_id").agg(F.max(F.struct("copies", (-F.col("id")).alias("id"))).alias("top"), F.count("*").alias("classes"))
+    groups = groups.select("n", "prefix_id", "top.copies", (-F.col("top.id")).alias("group"), "classes")
+    members = scratch.stored(classes.drop("copies").join(groups.drop("copies", "classes"), ["n", "prefix_id"]).drop("prefix_id"), "ngram-groups")
     postings = groups.drop("prefix_id", "n").join(measured.select(F.col("at").alias("group"), "n", "prefix"), "group")
-    postings = scratch.stored(postings, "ngram-prefixes").select("group", "copies", "n", F.posexplode("prefix").alias("at", "gram"))
-    common = postings.groupBy("gram").agg(F.count("*").alias("listed")).where("listed > 1").select("gram")
+    postings = scratch.stored(postings, "ngram-prefixes").select("group", "copies", "classes", "n", F.posexplode("prefix").alias("at", "gram"))
+    # n-grams that the same groups share, as those of a common passage, find the same pairs: the first does for all
+    same = [F.bit_xor(F.xxhash64("group", F.lit(k))).alias(f"same_{k}") for k in range(2)]
+    common = postings.groupBy("gram").agg(F.count("*").alias("listed"), *same).where("listed > 1")
+    common = common.groupBy("listed", "same_0", "same_1").agg(F.min("gram").alias("gram")).select("gram")
     lists = scratch.stored(postings.join(common, "gram"), "ngram-postings")
-    heads = lists.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("group")).alias("id"), "n", "at")).alias("head"))
-    heads = heads.select("gram", (-F.col("head.id")).alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at"))
+    heads = lists.groupBy("gram").agg(F.max(F.struct("copies", (-F.col("group")).alias("id"), "n", "at")).alias("head"), F.sum("classes").alias("listed"))
+    heads = heads.select("gram", "listed", (-F.col("head.id")).alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at"))
     lists = scratch.stored(lists.join(heads, "gram"), "ngram-lists")
     scratch.clear("ngram-prefixes", "ngram-postings")
 
@@ -159,12 +163,13 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80, text:
     heads_ = members.where("group = id").select(F.col("id").alias("head"), F.col("bits").alias("head_bits"), F.col("n").alias("head_n"))
     pairs = members.join(stars, "group").join(heads_, "head").where((F.col("id") != F.col("head")) & near("", "head_"))
     links = scratch.stored(verified(pairs.select(F.col("id").alias("src"), F.col("head").alias("dst"))), "ngram-links")
-    # then those outside the head's component against the whole list
+    # then those outside the head's component against the rest of the list, if there is more than the head
     label = scratch.stored(components(links).select(F.col("handle").alias("id"), "component"), "ngram-components")
     labelled = members.join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
     of_head = labelled.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
-    spread = scratch.stored(lists.select("gram", "group", "at", "head").join(labelled, "group").join(of_head, "head"), "ngram-members")
-    spread = spread.select("gram", "id", "n", "at", "bits", "component", (F.col("component") != F.col("head_component")).alias("outside"))
+    spread = scratch.stored(lists.where("listed > 2").select("gram", "group", "at", "head").join(labelled, "group").join(of_head, "head"), "ngram-members")
+    outside = (F.col("component") != F.col("head_component")).alias("outside")
+    spread = spread.where(F.col("id") != F.col("head")).select("gram", "id", "n", "at", "bits", "component", outside)
     others = spread.select("gram", *[F.col(c).alias(f"b_{c}") for c in spread.columns if c != "gram"])
     rest = spread.where("outside").join(others, "gram").where(
         (F.col("component") != F.col("b_component")) & (~F.col("b_outside") | (F.col("id") < F.col("b_id"))) & _feasible("", "b_", percent) & near("", "b_"))

@@ -5,6 +5,7 @@ import pytest
 
 from tallyframe.llm.columns import read
 from tallyframe.llm.similarity import similar_documents
+from tallyframe.llm.staging import Scratch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -68,3 +69,22 @@ def test_real_documents(spark, data_dir):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_passage_shared_by_different_documents_makes_one_list(spark, monkeypatch):
+    rng = random.Random(7)
+    some = lambda n: " ".join(f"w{rng.randrange(200)}" for _ in range(n))
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{some(300)} {passage} {some(300)}" for _ in range(40)]
+    listed, stored = [], Scratch.stored
+
+    def counted(self, df, purpose):
+        out = stored(self, df, purpose)
+        listed.append(out.count() if purpose == "ngram-postings" else 0)
+        return out
+
+    monkeypatch.setattr(Scratch, "stored", counted)
+    rows = list(enumerate([*texts, texts[3] + " more"]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(docs) == [(i, len(shingles(t, 5)), min(i, 3) if i == 40 else i) for i, t in rows]
+    assert 41 <= sum(listed) <= 500
