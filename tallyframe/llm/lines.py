@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyframe.llm.columns import beside, computed, field, numbered, read, words
 from tallyframe.llm.staging import Scratch, stored
 
-#: Numbers of the table of word counts, and of the list that tells which lines are needed again.
-CELLS, WANTED = 1 << 16, 1 << 18
+#: Size of the table of word counts.
+CELLS = 1 << 16
 
 #: The lines are compared in so many passes, each over its share of the words, so that less is on disk at once.
 PASSES = 2
@@ -59,7 +59,7 @@ def _place(rows: DataFrame, text: Column) -> Column:
     It is one number if partition, row and line fit into 63 bits, as numbers are grouped faster.
     """
     part, row = F.shiftright("doc", 33), F.col("doc").bitwiseAND((1 << 33) - 1)
-    most = rows.agg(*[F.coalesce(F.max(c), F.lit(0)) for c in (part, row, F.size(F.split(text, "\n")))]).first()
+    most = rows.agg(*[F.coalesce(F.max(c), F.lit(0)) for c in (part, row, F.octet_length(text) + 1)]).first()
     _, row_bits, line_bits = bits = [int(m).bit_length() for m in most]
     if sum(bits) > 63:
         return F.struct("doc", "no")
@@ -75,6 +75,18 @@ def _parities(tokens: str) -> list[Column]:
     return [F.expr(fold.format(tokens, one)).alias(name) for name, one in (("bits", "1L"), ("odd", "shiftright(t, 6) & 1L"))]
 
 
+def _listed(lines: DataFrame, needed: DataFrame) -> DataFrame:
+    """The ``lines`` whose places are ``needed``, and few others.
+
+    They are told apart before anything is shuffled, by a bitmap with eight bits for each needed place.
+    """
+    cell = f"pmod(xxhash64(place), {8 * needed.count() + 1}L)"
+    part, bit = F.expr(f"shiftright({cell}, 6)").alias("part"), F.expr(f"shiftleft(1L, cast({cell} & 63 as int))").alias("bit")
+    bitmap = needed.select(part, bit).groupBy("part").agg(F.bit_or("bit").alias("bits"))
+    found = lines.select("*", part, bit).join(F.broadcast(bitmap), "part")
+    return found.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*lines.columns)
+
+
 def _feasible(percent: int, a: str, b: str) -> Column:
     """Whether a line and an earlier one that share a word may be similar.
 
@@ -133,10 +145,7 @@ def remove_similar_lines(docs: DataFrame, text: str = "text", percent: int = 80)
     def similar(pairs: DataFrame) -> DataFrame:
         """Places of lines with a similar earlier line among the stored ``pairs`` (place, b_place)."""
         needed = scratch.stored(pairs.select("place").union(pairs.select("b_place")).distinct(), "line-needed")
-        # at most WANTED numbers tell most other lines apart before anything is shuffled
-        cell = F.pmod(F.xxhash64("place"), F.lit(WANTED)).alias("cell")
-        found = lines.select("place", "line", cell).join(F.broadcast(needed.select(cell).distinct()), "cell", "left_semi")
-        found = found.join(needed, "place").select("place", _hashes(F.col("line")).alias("words"))
+        found = _listed(lines.select("place", "line"), needed).join(needed, "place").select("place", _hashes(F.col("line")).alias("words"))
         whole = scratch.stored(found, "line-whole")
         both = pairs.join(whole, "place").join(whole.select(F.col("place").alias("b_place"), F.col("words").alias("b_words")), "b_place")
         both = computed(both, common=F.size(F.array_intersect("words", "b_words")))
@@ -156,6 +165,7 @@ def remove_similar_lines(docs: DataFrame, text: str = "text", percent: int = 80)
     out = rows.join(removed, "doc", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
     parts = F.split(field(docs, text), "\n")
     kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("removed", i)), "\n")
+    kept = F.when(F.size("removed") == 0, field(docs, text)).otherwise(kept)
     return out.select(*beside(docs, "lines"), F.struct(
         F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"), "removed", kept.alias("text")).alias("lines"))
 

@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallyframe.llm.lines import remove_similar_lines
+from tallyframe.llm.lines import _listed, remove_similar_lines
 from tallyframe.llm.staging import Scratch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,3 +81,10 @@ def test_unrelated_long_lines_are_told_apart_before_whole_lines_are_compared(spa
     docs = spark.createDataFrame([("\n".join([*lines, lines[0] + " new"]),)], "text string")
     assert remove_similar_lines(docs).first().lines.removed == [80]
     assert 1 <= sum(compared) <= 5
+
+
+def test_few_other_lines_are_read_however_many_are_needed(spark):
+    lines = spark.range(400_000).select(F.col("id").alias("place"), F.lit("a line").alias("line"))
+    needed = lines.where("place % 2 = 0").select("place").localCheckpoint()
+    found = _listed(lines, needed)
+    assert found.where("place % 2 = 0").count() == 200_000 and found.where("place % 2 = 1").count() < 30_000
